@@ -84,3 +84,25 @@ def midranks(counts: DataFrame, group_cols: Sequence[str], value_col: str, bucke
     """
     with_before = prefix_sums(counts, group_cols, value_col, ["t"], buckets=buckets)
     return with_before.withColumn("midrank", F.col("t_before") + (F.col("t") + F.lit(1)) / F.lit(2.0))
+
+
+def global_positions(df: DataFrame, order_cols, out: str = "position", partitions: int | None = None) -> DataFrame:
+    """1-based position of each row in a total order, without a single-task window.
+
+    Rows are range-partitioned on the full order key (Spark samples the key,
+    so a heavily repeated leading value is split by the later columns), each
+    range partition is numbered locally, and the small table of partition
+    sizes gives every partition its offset.  ``order_cols`` must be a total
+    order (end with a unique key).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_pid",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"),
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
+    return local.join(F.broadcast(offsets), "_pid").withColumn(
+        out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_offset", "_local")
