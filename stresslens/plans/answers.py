@@ -335,8 +335,18 @@ def answers_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_of_answers(valid, medians, household_type_labels(spark, data_dir))
 
 
-def score_features(model, features: DataFrame) -> DataFrame:
+def with_model_inputs(features: DataFrame, meta: dict) -> DataFrame:
+    """Add every model input the answers do not carry as a typed null; the
+    fitted pipeline imputes it like any missing survey answer."""
+    numeric = set(meta.get("features_numeric", []))
+    missing = [c for c in meta.get("inputs", []) if c not in features.columns]
+    return features.withColumns({c: F.lit(None).cast("double" if c in numeric else "string") for c in missing})
+
+
+def score_features(model, features: DataFrame, meta: dict | None = None) -> DataFrame:
     """Positive-class probability (4 places) and band of each feature row."""
+    if meta is not None:
+        features = with_model_inputs(features, meta)
     scored = models.score(model, features.withColumn(models.WEIGHT_COL, F.lit(1.0)), out="_raw")
     return scored.withColumn("band", _band("_raw")).withColumn("score", F.bround(F.col("_raw"), 4))
 
@@ -351,8 +361,8 @@ def score_answers_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is loaded from storage (trained once and stored first when the
     data folder has no stored model yet); scoring never refits anything.
     """
-    model, _ = models.load_model(spark, ensure_risk_model(spark, data_dir))
-    scored = score_features(model, answers_to_features(spark, data_dir))
+    model, meta = models.load_model(spark, ensure_risk_model(spark, data_dir))
+    scored = score_features(model, answers_to_features(spark, data_dir), meta)
     out = scored.select("response_id", "employee_id", "score", "band")
     return write_and_reload(out, output_path(spark, "scored_answers"))
 
@@ -360,9 +370,9 @@ def score_answers_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report job over scored answers: headline figures, band means, high-band
     mix and priority list, each stored as a table; returns the headline rows."""
-    model, _ = models.load_model(spark, ensure_risk_model(spark, data_dir))
+    model, meta = models.load_model(spark, ensure_risk_model(spark, data_dir))
     feats = answers_to_features(spark, data_dir)
-    scored = score_features(model, feats).select(
+    scored = score_features(model, feats, meta).select(
         F.col("response_id").alias("person_id"), F.col("_raw").alias("s"), "band", F.col("salary"),
         F.col("housing_burden").alias("capped"), "contract",
         F.col("income_outlook").alias("outlook"))
