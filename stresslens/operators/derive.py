@@ -1,9 +1,9 @@
 """Derived columns: labels, ratios, bands and flags.
 
 All of these are narrow, row-local expressions (no shuffle) except
-``cap_at_quantile``, which needs one global quantile: it is computed by one
-aggregate and attached with a one-row broadcast join, so no value is ever
-collected to the driver.
+``cap_at_quantile``, which needs one global quantile: it is computed with
+distributed ranks and attached with a one-row broadcast join, so no value is
+ever collected to the driver.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stresslens.functions.codes import half_even
+from stresslens.operators.ranks import exact_quantiles
 
 
 def count_true(conditions: Sequence[Column]) -> Column:
@@ -74,12 +75,13 @@ def cap_at_quantile(
 ) -> DataFrame:
     """Clip ``col`` at its interpolated ``q`` quantile, learned on ``fit``.
 
-    ``percentile`` is exact and linear between neighbours.  The one-row cap
-    is attached by a broadcast cross join of a single row, which is safe at
-    any scale.
+    The quantile is exact and linear between neighbours, computed with
+    distributed ranks; the one-row cap is attached by a broadcast cross join
+    of a single row, which is safe at any scale.
     """
     fit_df = df if fit is None else fit
-    cap = fit_df.agg(F.percentile(F.col(col), F.lit(q)).alias("_cap"))
+    cap = exact_quantiles(fit_df.select(col), [], col, [q]).select(F.col("value").alias("_cap"))
+    cap = fit_df.sparkSession.range(1).join(cap, how="left").select("_cap")
     joined = df.crossJoin(F.broadcast(cap))
     return joined.withColumn(out, clip_upper(F.col(col), F.col("_cap"))).drop("_cap")
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from stresslens.operators import metrics, preprocess
 from stresslens.operators.derive import risk_band
+from stresslens.operators.ranks import exact_quantiles
 
 FEATURES_COL = "features"
 WEIGHT_COL = "weight"
@@ -126,9 +127,9 @@ def fit_preprocessing(train: DataFrame, spec: FeatureSpec) -> FittedPreprocessin
     """Learn every preprocessing constant from ``train`` (bounded aggregates)."""
     caps = {}
     if spec.capped:
-        row = train.agg(*[F.percentile(F.col(c).cast("double"), F.lit(q)).alias(c) for c, q in spec.capped.items()]) \
-            .collect()[0]
-        caps = {c: row[c] for c in spec.capped}
+        for c, q in spec.capped.items():
+            found = exact_quantiles(train.select(F.col(c).cast("double").alias(c)), [], c, [q]).collect()
+            caps[c] = found[0]["value"] if found else None
     partial = FittedPreprocessing(spec, caps, {}, {}, {}, {}, [], [])
     capped = train.select(*[F.expr(_numeric_sql(c, partial, "capped")).alias(c) for c in spec.numeric]) \
         if spec.numeric else train

@@ -1,7 +1,7 @@
 """Fitted preprocessing: imputation, scaling, one-hot and ordinal encoding.
 
-Each ``fit_*`` learns its statistics from a fit table with one Spark
-aggregate (bounded by the number of columns or levels) and returns plain
+Each ``fit_*`` learns its statistics from a fit table with Spark aggregates
+(results bounded by the number of columns or levels) and returns plain
 Python constants; ``*_exprs`` turn those constants into column expressions
 applied to any table.  Held-out rows therefore never change fitted values,
 and the constants can be written into a saved pipeline.
@@ -14,13 +14,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stresslens.operators.ranks import exact_quantiles
+
 
 def fit_medians(fit: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Interpolated median of each column's non-null values (1, 2, 3, 10 gives 2.5)."""
     if not cols:
         return {}
-    row = fit.agg(*[F.percentile(F.col(c), F.lit(0.5)).alias(c) for c in cols]).collect()[0]
-    return {c: row[c] for c in cols}
+    long = fit.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols
+    ])).alias("x")).select("x.*")
+    found = {r["c"]: r["value"] for r in exact_quantiles(long, ["c"], "v", [0.5]).collect()}
+    return {c: found.get(c) for c in cols}
 
 
 def fit_modes(fit: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:

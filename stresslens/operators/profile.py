@@ -57,11 +57,6 @@ def top_k_per_group(
     return survivors.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
 
 
-def interpolated_quantiles(x: Column, qs: Sequence[float]) -> Column:
-    """Exact quantiles, linear between neighbours (position ``q (m - 1)``)."""
-    return F.percentile(x, F.array(*[F.lit(float(q)) for q in qs]))
-
-
 def sample_skewness(x: Column) -> Column:
     """Bias-corrected sample skewness ``g1 sqrt(m (m-1)) / (m - 2)``.
 

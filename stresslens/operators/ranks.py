@@ -106,3 +106,42 @@ def global_positions(df: DataFrame, order_cols, out: str = "position", partition
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
     return local.join(F.broadcast(offsets), "_pid").withColumn(
         out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_offset", "_local")
+
+
+def exact_quantiles(df: DataFrame, group_cols, value_col: str, qs, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Interpolated quantiles per group without holding a group in one task.
+
+    ``percentile`` keeps every distinct value of a group in one aggregation
+    buffer, so one very large group lands on one task.  Here values are
+    counted per ``(group, value)``, ranked with the distributed prefix sums,
+    and the values at the two ranks around position ``q (n - 1)`` are found
+    by a join with a small target table (groups x quantiles, broadcast);
+    the result is ``lo + (hi - lo) * frac`` exactly as the linear rule.
+    Returns ``(group..., q, value)``; groups with no non-null value are absent.
+    """
+    groups = list(group_cols)
+    gcols = groups if groups else ["_g"]
+    base = df if groups else df.withColumn("_g", F.lit(0))
+    counts = base.where(F.col(value_col).isNotNull()).groupBy(*gcols, value_col).agg(F.count(F.lit(1)).alias("t"))
+    ranked = prefix_sums(counts, gcols, value_col, ["t"], buckets=buckets)
+    totals = counts.groupBy(*gcols).agg(F.sum("t").alias("_n"))
+    qarr = F.array(*[F.lit(float(q)) for q in qs])
+    targets = totals.select(*gcols, "_n", F.explode(qarr).alias("q")).withColumn(
+        "_pos", F.col("q") * (F.col("_n") - 1))
+    targets = targets.select(*gcols, "q", F.floor("_pos").cast("bigint").alias("_lo"),
+                             F.ceil("_pos").cast("bigint").alias("_hi"),
+                             (F.col("_pos") - F.floor("_pos")).alias("_frac"))
+
+    def value_at(rank_col: str, out: str) -> DataFrame:
+        tg = targets.select(*[F.col(c).alias(f"_k_{c}") for c in gcols], "q", F.col(rank_col).alias("_r"))
+        cond = [F.col(c) == F.col(f"_k_{c}") for c in gcols]
+        cond += [F.col("t_before") <= F.col("_r"), F.col("_r") < F.col("t_before") + F.col("t")]
+        joined = ranked.join(F.broadcast(tg), cond)
+        return joined.select(*[F.col(f"_k_{c}").alias(c) for c in gcols], "q", F.col(value_col).alias(out))
+
+    lo = value_at("_lo", "_vlo")
+    hi = value_at("_hi", "_vhi")
+    both = lo.join(hi, [*gcols, "q"]).join(targets.select(*gcols, "q", "_frac"), [*gcols, "q"])
+    value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
+    out = both.select(*gcols, "q", value.alias("value"))
+    return out.drop("_g") if not groups else out

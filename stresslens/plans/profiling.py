@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from stresslens.functions.codes import clean_code, code_in, is_blank, plain_decimal, strip_ws
 from stresslens.operators.clean import regroup
-from stresslens.operators.profile import interpolated_quantiles, long_form, top_k_per_group
+from stresslens.operators.profile import long_form, top_k_per_group
+from stresslens.operators.ranks import exact_quantiles
 from stresslens.plans.cohort import employees
 from stresslens.plans.features import PART_TIME, PERMANENT, TEMPORARY
 from stresslens.plans.sqltext import EMPLOYEES, blank, code, dec, is_in, strip
@@ -284,16 +285,20 @@ def segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, cond in segments.items():
         aggs += [
             F.count_if(cond).alias(f"{name}__n"),
-            F.percentile(F.when(cond, F.col("salary")), F.lit(0.5)).alias(f"{name}__median"),
             F.avg(F.when(cond, F.col("label"))).alias(f"{name}__share"),
         ]
     wide = emp.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(n).alias("segment"), F.col(f"{n}__n").alias("employees"),
-                 F.col(f"{n}__median").alias("median_salary"), F.col(f"{n}__share").alias("stress_share"))
+                 F.col(f"{n}__share").alias("stress_share"))
         for n in segments
     ])
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+    counts = wide.select(F.explode(rows).alias("r")).select("r.*")
+    member = emp.select("salary", F.explode(F.array_compact(F.array(*[
+        F.when(cond, F.lit(name)) for name, cond in segments.items()]))).alias("segment"))
+    medians = exact_quantiles(member, ["segment"], "salary", [0.5]).select(
+        "segment", F.col("value").alias("median_salary"))
+    return counts.join(medians, "segment", "left").select("segment", "employees", "median_salary", "stress_share")
 
 
 def _segment_sql() -> str:
@@ -323,10 +328,10 @@ def quantiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     emp = employees(spark, data_dir, adult_columns=["PY010N"], household_columns=["HY020"], label=True)
     long = long_form(emp.select("label", plain_decimal("PY010N").alias("PY010N"), plain_decimal("HY020").alias("HY020")),
                      ["PY010N", "HY020"], keep=["label"], name="variable", value="x", cast=None)
-    per = long.groupBy("variable", "label").agg(interpolated_quantiles(F.col("x"), QUANTILES).alias("_v"))
-    qs = F.array(*[F.lit(q) for q in QUANTILES])
-    return per.select("variable", "label", F.explode(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))).alias("z")) \
-        .select("variable", "label", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+    found = exact_quantiles(long, ["variable", "label"], "x", QUANTILES)
+    cells = long.select("variable", "label").distinct().crossJoin(
+        long.sparkSession.createDataFrame([(q,) for q in QUANTILES], "q double"))
+    return cells.join(found, ["variable", "label", "q"], "left").select("variable", "label", "q", "value")
 
 
 QUANTILES_BY_CLASS_SQL = EMPLOYEES + f"""
@@ -422,8 +427,10 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whisker ends within 1.5 IQR and outlier count per class."""
     emp = employees(spark, data_dir, adult_columns=["PY010N"], label=True)
     x = emp.select("label", plain_decimal("PY010N").alias("x")).where(F.col("x").isNotNull())
-    q = x.groupBy("label").agg(interpolated_quantiles(F.col("x"), (0.25, 0.5, 0.75)).alias("_q")).select(
-        "label", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(x, ["label"], "x", (0.25, 0.5, 0.75)).groupBy("label").agg(
+        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
+        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
+        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     j = x.join(F.broadcast(q), "label")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
@@ -568,22 +575,25 @@ def salary_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median salary per (occupation group, schedule, contract), with the
     occupation-only and overall fallback levels, from one grouping-sets pass."""
     rows = salary_rows(spark, data_dir)
-    agg = rows.groupingSets(
-        [["occ_group", "schedule", "contract"], ["occ_group"], []],
-        "occ_group", "schedule", "contract",
-    ).agg(
-        F.grouping_id().alias("_gid"),
-        F.percentile("salary", F.lit(0.5)).alias("median"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    level = F.when(F.col("_gid") == 0, "full").when(F.col("_gid") == 3, "occupation").otherwise("all")
-    out = agg.withColumn("level", level).where(
-        ((F.col("level") == "full") & F.col("occ_group").isNotNull() & F.col("schedule").isNotNull()
-         & F.col("contract").isNotNull())
-        | ((F.col("level") == "occupation") & F.col("occ_group").isNotNull())
-        | (F.col("level") == "all")
-    )
-    return out.select("level", "occ_group", "schedule", "contract", "median", "n")
+    full = F.col("occ_group").isNotNull() & F.col("schedule").isNotNull() & F.col("contract").isNotNull()
+    null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
+    def key(level, occ, schedule, contract):
+        return F.struct(F.lit(level).alias("level"), occ.alias("occ_group"), schedule.alias("schedule"),
+                        contract.alias("contract"))
+
+    levels = F.array_compact(F.array(
+        F.when(full, key("full", F.col("occ_group"), F.col("schedule"), F.col("contract"))),
+        F.when(F.col("occ_group").isNotNull(), key("occupation", F.col("occ_group"), null_s, null_s)),
+        key("all", null_i, null_s, null_s),
+    ))
+    long = rows.select("salary", F.explode(levels).alias("k")).select("salary", "k.*")
+    # One non-null key per group so the ranking joins never compare nulls.
+    group = F.concat_ws("|", "level", F.coalesce(F.col("occ_group").cast("string"), F.lit("~")),
+                        F.coalesce("schedule", F.lit("~")), F.coalesce("contract", F.lit("~")))
+    long = long.withColumn("_group", group)
+    keys = long.groupBy("_group", "level", "occ_group", "schedule", "contract").agg(F.count(F.lit(1)).alias("n"))
+    medians = exact_quantiles(long, ["_group"], "salary", [0.5]).select("_group", F.col("value").alias("median"))
+    return keys.join(medians, "_group").select("level", "occ_group", "schedule", "contract", "median", "n")
 
 
 _SALARY_SQL = EMPLOYEES + f"""
