@@ -155,7 +155,7 @@ FROM cells c LEFT JOIN book b ON b.variable = c.variable AND b.code = c.code
 GROUP BY ALL"""
 
 
-# The coded variables the test tables carry, for the reference query.
+# The coded variables of the household and adult files, for the reference query.
 DECODED_HOUSEHOLD_VARIABLES = [
     "HX060", "vhPobreza", "vhMATDEP", "HS011", "HS021", "HS031", "HS060", "HS120", "HS040", "HS050",
     "HS090", "HS110", "HS150", "HD080", "HH050", "HH010", "HH021", "HI010", "HI040", "HS200", "HS210", "HS220",

@@ -39,8 +39,9 @@ def feature_spec(spark: SparkSession, data_dir: str, features: Sequence[str] | N
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Training rows (with balanced weights) and test rows, both cached."""
-    rows = analytic.analytic_with_split(spark, data_dir).cache()
+    """Training rows (with balanced weights) and test rows, both cached;
+    callers unpersist them when done."""
+    rows = analytic.analytic_with_split(spark, data_dir)
     train = with_balanced_weight(rows.where(F.col("split") == "train")).cache()
     test = rows.where(F.col("split") == "test").withColumn(models.WEIGHT_COL, F.lit(1.0)).cache()
     return train, test
@@ -71,6 +72,8 @@ def train_and_test(spark: SparkSession, data_dir: str, learner: str = "boosted",
     model, fitted = models.fit_pipeline(train, spec, learner_for(learner, n_train, params), n_rows=n_train)
     scored = models.score(model, test).select("person_id", "household_id", "label", "score").cache()
     values = models.evaluate(scored, n_train=n_train, cut=THRESHOLD)
+    train.unpersist()
+    test.unpersist()
     return model, fitted, scored, values
 
 
@@ -141,7 +144,8 @@ def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = {"threshold": THRESHOLD, "inputs": fitted.spec.inputs, "params": FINAL_PARAMS, "metrics": values}
     models.save_model(model, fitted, meta, path)
     reloaded, stored_meta = models.load_model(spark, path)
-    _, test = split_rows(spark, data_dir)
+    train, test = split_rows(spark, data_dir)
+    train.unpersist()
     again = models.score(reloaded, test).select("person_id", F.col("score").alias("again"))
     both = scored.join(again, "person_id", "inner")
     counts = both.agg(F.count(F.lit(1)).alias("scored"), F.count_if(F.col("score") == F.col("again")).alias("equal"))
