@@ -76,3 +76,12 @@ def test_preprocess_hand_cases(spark):
     enc = spark.createDataFrame([("high",), ("other",), (None,)], "c string").select(
         preprocess.ordinal_expr(F.col("c"), ["low", "mid", "high"]).alias("v")).collect()
     assert [r["v"] for r in enc] == [2, -1, None]
+
+
+def test_analytic_partitions_round_trip(spark, small_dir):
+    from stresslens.plans import analytic
+
+    stored = analytic.write_analytic_partitions(spark, small_dir)
+    rows = analytic.analytic_with_split(spark, small_dir)
+    assert stored.schema.simpleString() == rows.schema.simpleString()
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
