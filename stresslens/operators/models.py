@@ -183,11 +183,14 @@ def forest(trees: int = 200, depth: int = 12, seed: int = 42) -> RandomForestCla
 
 
 def boosted(trees: int = 100, rate: float = 0.2, depth: int = 6, min_leaf: int = 1, subsample: float = 1.0,
-            seed: int = 42) -> GBTClassifier:
+            seed: int = 42, feature_fraction: float | None = None, min_info_gain: float = 0.0, max_bins: int = 32,
+            min_weight_fraction: float = 0.0) -> GBTClassifier:
     """Boosted trees; depth 6 stands in for 63-leaf trees (2^6 leaves)."""
+    subset = "all" if not feature_fraction or feature_fraction >= 1.0 else repr(float(feature_fraction))
     return GBTClassifier(featuresCol=FEATURES_COL, labelCol="label", weightCol=WEIGHT_COL, maxIter=trees,
                          stepSize=rate, maxDepth=depth, minInstancesPerNode=min_leaf, subsamplingRate=subsample,
-                         seed=seed)
+                         featureSubsetStrategy=subset, minInfoGain=min_info_gain, maxBins=max_bins,
+                         minWeightFractionPerNode=min_weight_fraction, seed=seed)
 
 
 ROWS_PER_PARTITION = 200_000

@@ -55,7 +55,9 @@ def learner_for(name: str, n_train: int, params: dict | None = None):
         return models.forest(trees=p.get("trees", 200), depth=p.get("depth", 12))
     if name == "boosted":
         return models.boosted(trees=p.get("trees", 100), rate=p.get("rate", 0.2), depth=p.get("depth", 6),
-                              min_leaf=p.get("min_leaf", 1), subsample=p.get("subsample", 1.0))
+                              min_leaf=p.get("min_leaf", 1), subsample=p.get("subsample", 1.0),
+                              feature_fraction=p.get("feature_fraction"), min_info_gain=p.get("min_info_gain", 0.0),
+                              max_bins=p.get("max_bins", 32), min_weight_fraction=p.get("min_weight_fraction", 0.0))
     if name == "boosted_alt":
         return models.boosted(trees=p.get("trees", 200), rate=p.get("rate", 0.05), depth=p.get("depth", 4),
                               min_leaf=p.get("min_leaf", 5), subsample=p.get("subsample", 0.8))
@@ -344,3 +346,70 @@ def grid_search(spark: SparkSession, data_dir: str, k: int = 5, parallelism: int
            for i, (p, auc, f1) in enumerate(table)]
     return spark.createDataFrame(out, "trees int, rate double, depth int, min_leaf int, auc_mean double, "
                                       "f1_mean double, best_auc boolean, best_f1 boolean")
+
+
+# Ranges of the random search: (kind, low, high); "log" samples log-uniformly.
+SEARCH_SPACE = {
+    "trees": ("int", 50, 300),
+    "rate": ("log", 0.01, 0.3),
+    "depth": ("int", 2, 8),
+    "min_leaf": ("int", 1, 50),
+    "subsample": ("uniform", 0.5, 1.0),
+    "feature_fraction": ("uniform", 0.3, 1.0),
+    "min_info_gain": ("log", 1e-6, 1e-2),
+    "max_bins": ("int", 16, 64),
+    "min_weight_fraction": ("uniform", 0.0, 0.05),
+}
+WARM_STARTS = (
+    dict(FINAL_PARAMS),
+    {"trees": 200, "rate": 0.05, "depth": 4, "min_leaf": 20},
+)
+
+
+def sample_settings(trials: int, seed: int = 42, space: dict | None = None,
+                    warm_starts=WARM_STARTS) -> list[dict]:
+    """The warm starts, then seeded random draws from the search space."""
+    import math
+    import random
+
+    rnd = random.Random(seed)
+    space = space or SEARCH_SPACE
+    out = [dict(w) for w in warm_starts][:trials]
+    while len(out) < trials:
+        p = {}
+        for name, (kind, lo, hi) in space.items():
+            if kind == "int":
+                p[name] = rnd.randint(lo, hi)
+            elif kind == "log":
+                p[name] = math.exp(rnd.uniform(math.log(lo), math.log(hi)))
+            else:
+                p[name] = rnd.uniform(lo, hi)
+        out.append(p)
+    return out
+
+
+def random_param_search(spark: SparkSession, data_dir: str, trials: int = 100, k: int = 5, seed: int = 42,
+                        parallelism: int = 2) -> DataFrame:
+    """Seeded random search of boosted-tree settings with two warm starts;
+    mean cross-validated AUC and F1 per trial, and whether the trial is on
+    the AUC-F1 Pareto front."""
+    rows = fold_rows(spark, data_dir, k)
+    spec = feature_spec(spark, data_dir)
+    settings = sample_settings(trials, seed)
+    results = _run_parallel([lambda p=p: cv_scores(rows, spec, "boosted", p, k) for p in settings], parallelism)
+    table = []
+    for i, (p, scores) in enumerate(zip(settings, results)):
+        auc = _mean_std([s["auc"] for s in scores])[0]
+        f1 = _mean_std([s["f1"] for s in scores])[0]
+        table.append((i, auc, f1, json.dumps(p, sort_keys=True)))
+    trials_df = spark.createDataFrame(table, "trial int, auc double, f1 double, params string")
+    front = models_pareto(trials_df)
+    return trials_df.join(front, "trial", "left").select(
+        "trial", "auc", "f1", F.coalesce(F.col("_front"), F.lit(False)).alias("pareto"), "params")
+
+
+def models_pareto(trials: DataFrame) -> DataFrame:
+    from stresslens.operators.metrics import pareto_front
+
+    return pareto_front(trials.select("trial", "auc", "f1"), "trial", "auc", "f1").select(
+        "trial", F.lit(True).alias("_front"))
