@@ -77,36 +77,36 @@ def _compare(part: pd.DataFrame, similarity: float) -> pd.DataFrame:
             return pd.DataFrame({"id": [], "links": [], "near": []}).astype("int64")
         second = first
     same = second is first
-    earlier = sorted({x for leaves in part["leaves"] for x in leaves if x < leaf})
-    column = {x: i for i, x in enumerate(earlier)}
-
-    def unpack(rows: pd.DataFrame):
-        shared = np.zeros((len(rows), len(earlier)), dtype=np.float32)
-        for i, leaves in enumerate(rows["leaves"]):
-            shared[i, [column[x] for x in leaves if x < leaf]] = 1
-        unit = np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows), -1)
-        return unit, shared, rows["id"].to_numpy(), rows["copies"].to_numpy()
-
-    (a, a_shared, a_id, a_copies), (b, b_shared, b_id, b_copies) = unpack(first), unpack(second)
-    linked = a @ b.T >= similarity
+    units = [np.frombuffer(b"".join(rows["unit"]), np.float64).reshape(len(rows), -1) for rows in (first, second)]
+    linked = units[0] @ units[1].T >= similarity
     if same:
         np.fill_diagonal(linked, False)
-    fresh = linked & (a_shared @ b_shared.T == 0) if earlier else linked
-    ids, links = [a_id], [fresh @ b_copies]
-    a_near, b_near = a_id.copy(), b_id.copy()
-    while True:
-        low_b = np.minimum(b_near, np.where(linked, a_near[:, None], np.iinfo(np.int64).max).min(axis=0))
-        low_a = np.minimum(a_near, np.where(linked, low_b, np.iinfo(np.int64).max).min(axis=1))
+    # Most vectors link with none; the rest of the work is on those that do.
+    some = [np.flatnonzero(linked.any(axis=axis)) for axis in (1, 0)]
+    linked = linked[np.ix_(*some)]
+    first, second = first.iloc[some[0]], second.iloc[some[1]]
+    earlier = sorted({x for leaves in first["leaves"] for x in leaves if x < leaf})
+    column = {x: i for i, x in enumerate(earlier)}
+    met = []
+    for rows in (first, second):
+        met.append(np.zeros((len(rows), len(earlier)), dtype=np.float32))
+        for i, leaves in enumerate(rows["leaves"]):
+            met[-1][i, [column[x] for x in leaves if x in column]] = 1
+    fresh = linked & (met[0] @ met[1].T == 0)
+    low = [rows["id"].to_numpy() for rows in (first, second)]
+    far = np.iinfo(np.int64).max
+    while len(low[0]):
+        second_low = np.minimum(low[1], np.where(linked, low[0][:, None], far).min(axis=0))
+        first_low = np.minimum(low[0], np.where(linked, second_low, far).min(axis=1))
         if same:
-            low_a = low_b = np.minimum(low_a, low_b)
-        if (low_a == a_near).all() and (low_b == b_near).all():
+            first_low = second_low = np.minimum(first_low, second_low)
+        if (first_low == low[0]).all() and (second_low == low[1]).all():
             break
-        a_near, b_near = low_a, low_b
-    near = [a_near]
+        low = [first_low, second_low]
+    sides = [(first, fresh @ second["copies"].to_numpy(), low[0])]
     if not same:
-        ids.append(b_id), links.append(fresh.T @ a_copies), near.append(b_near)
-    out = pd.DataFrame({"id": np.concatenate(ids), "links": np.concatenate(links).astype(np.int64), "near": np.concatenate(near)})
-    return out[(out["links"] > 0) | (out["near"] != out["id"])]
+        sides.append((second, fresh.T @ first["copies"].to_numpy(), low[1]))
+    return pd.concat([pd.DataFrame({"id": rows["id"].to_numpy(), "links": links, "near": near}) for rows, links, near in sides])
 
 
 def near_vector_links(
