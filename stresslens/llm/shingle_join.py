@@ -1,8 +1,8 @@
 """Join documents whose word-shingle sets overlap almost entirely.
 
-Documents that could be similar meet in a cluster: at a Jaccard index of 0.9, two
-sets agree in at least one of the twenty six-fold minimum hashes except for about
-three pairs in ten million.  Inside a cluster the comparison is exact.  A
+Documents that could be similar meet in a cluster: 120 minimum hashes are taken in
+bands, as wide as possible while at most one pair in a million at the least
+similarity agrees in no band.  Inside a cluster the comparison is exact.  A
 signature tree holds the documents in its leaves; every node keeps the union of
 its token bitmaps and its range of set sizes.  Two nodes are compared from the
 top down and dropped together as soon as even their greatest possible overlap is
@@ -21,8 +21,8 @@ from stresslens.llm.components import connected_components
 from stresslens.llm.storage import stored
 from stresslens.llm.words import mix, shingle_hashes, word_hashes
 
-_BANDS, _ROWS = 20, 6
-_TURNS = np.random.default_rng(5).integers(0, 1 << 63, _BANDS * _ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_HASHES = 120
+_TURNS = np.random.default_rng(5).integers(0, 1 << 63, _HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LEAF = 32
 _PROFILE = pa.struct([("n", pa.int64()), ("twin_1", pa.int64()), ("twin_2", pa.int64()), ("keys", pa.list_(pa.int64()))])
 
@@ -32,22 +32,30 @@ def shingle_set(text: bytes, length: int) -> np.ndarray:
     return np.unique(shingle_hashes(word_hashes(text.lower())[0], length))
 
 
-def _band_keys(shingles: np.ndarray) -> np.ndarray:
-    low = np.full(len(_TURNS), np.iinfo(np.uint64).max, dtype=np.uint64)
+def band_width(percent: int, missed: float = 1e-6) -> int:
+    """Most hashes per band that let at most ``missed`` of the pairs at ``percent`` / 100 slip by."""
+    wide = [w for w in (12, 10, 8, 6, 5, 4, 3, 2) if (1 - (percent / 100) ** w) ** (_HASHES // w) <= missed]
+    return wide[0] if wide else 1
+
+
+def _band_keys(shingles: np.ndarray, width: int) -> np.ndarray:
+    low = np.full(_HASHES, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(shingles), 2048):
         np.minimum(low, (shingles[at : at + 2048, None] * _TURNS).min(axis=0), out=low)
-    bands = np.arange(_BANDS, dtype=np.uint64)
-    for row in low.reshape(_BANDS, _ROWS).T:
+    bands = np.arange(_HASHES // width, dtype=np.uint64)
+    for row in low.reshape(-1, width).T:
         bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + row)
     return bands
 
 
-def profile_column(text: str, length: int):
+def profile_column(text: str, length: int, percent: int):
     """Struct column: size of the shingle set, a 128-bit print of it and its band keys.
 
     Null texts and texts without words have size 0 and no print or keys.
     """
 
+    width = band_width(percent)
+
     @F.arrow_udf("struct<n:bigint,twin_1:bigint,twin_2:bigint,keys:array<bigint>>")
     def profile(texts: pa.Array) -> pa.Array:
         out = []
@@ -57,7 +65,7 @@ def profile_column(text: str, length: int):
                 out.append({"n": 0, "twin_1": None, "twin_2": None, "keys": []})
                 continue
             prints = np.array([found.sum(), mix(found * np.uint64(3)).sum()], dtype=np.uint64).view(np.int64)
-            out.append({"n": len(found), "twin_1": int(prints[0]), "twin_2": int(prints[1]), "keys": _band_keys(found).view(np.int64)})
+            out.append({"n": len(found), "twin_1": int(prints[0]), "twin_2": int(prints[1]), "keys": _band_keys(found, width).view(np.int64)})
         return pa.array(out, _PROFILE)
 
     return profile.asNondeterministic()(F.col(text))
@@ -137,10 +145,10 @@ def jaccard_components(
     without words, or null, links with nothing.  ``component_id`` is the smallest
     key reachable; a null key links with nothing.  Equal sets are compared once.
     Clusters with more than ``block_shingles`` shingles are compared in blocks by
-    several tasks.  ``percent`` below 90 lowers the share of pairs that meet.
+    several tasks.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    profiles = stored(docs.select("id", profile_column("text", length).alias("p")).select("id", "p.*"), "profiles")
+    profiles = stored(docs.select("id", profile_column("text", length, percent).alias("p")).select("id", "p.*"), "profiles")
     known = profiles.where(F.col("id").isNotNull() & (F.col("n") > 0))
     sets = known.groupBy("twin_1", "twin_2").agg(F.min("id").alias("first"))
     heads = known.join(sets, ["twin_1", "twin_2"]).where(F.col("id") == F.col("first"))
@@ -165,7 +173,8 @@ def jaccard_components(
         return pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]}).astype("int64")
 
     texts = docs.select("id", F.col("text").cast("binary").alias("text"))
-    found = texts.join(cells, "id").groupBy("component_id", "cell_low", "cell_high").applyInPandas(compare, "a long, b long")
+    # Nothing bounds the number of members, so this is a shuffled join at every size.
+    found = texts.join(cells.hint("shuffle_merge"), "id").groupBy("component_id", "cell_low", "cell_high").applyInPandas(compare, "a long, b long")
     groups = connected_components(found, "a", "b").withColumnRenamed("id", "first")
     return (
         profiles.join(sets, ["twin_1", "twin_2"], "left")
