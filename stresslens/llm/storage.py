@@ -29,4 +29,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     steps neither repeat its work nor depend on any executor staying alive."""
     path = f"{scratch_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` made, once nothing reads them any more."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
