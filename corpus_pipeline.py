@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from stresslens.llm.byte_pairs import encode_documents, multilingual_ranks
 from stresslens.llm.mixing import mix_sources, word_count
 from stresslens.llm.personal_data import learn_span_field, mask_column
-from stresslens.llm.quality import KEEP_FROM, grade_documents, learn_grade_model, rated_documents
+from stresslens.llm.quality import KEEP_FROM, corpus_grade_model, grade_documents
 from stresslens.llm.shingle_join import jaccard_components
 from stresslens.llm.storage import stored
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality grades take for junk; texts without a word are junk."""
-    model = learn_grade_model(rated_documents(spark, data_dir), "text", "grade", "doc_id")
+    model = corpus_grade_model(spark, data_dir)
     graded = grade_documents(docs, model, quality="_grade")
     return graded.where(F.col("_grade.reach")[0] >= KEEP_FROM).select(*docs.columns)
 

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stresslens.llm.sampling import hash_sample
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, str]
 
@@ -239,16 +241,10 @@ def fit_span_field(texts: list[str], rounds: int = 6, most_runs: int = 1500) ->
     return field
 
 
-def learn_span_field(docs: DataFrame, text: str = "text", key: str = "doc_id", most_rows: int = 2000) -> SpanField:
-    """Fit on at most ``most_rows`` texts that hold a digit or an @, in a fixed pseudo-random order."""
-    rows = (
-        docs.where(F.col(text).rlike("[0-9@]") & F.col(key).isNotNull())
-        .select(F.xxhash64(key).alias("turn"), F.col(text).alias("text"))
-        .orderBy("turn", "text")
-        .limit(most_rows)
-        .collect()
-    )
-    return fit_span_field([r["text"] for r in rows])
+def learn_span_field(docs: DataFrame, text: str = "text", key: str = "doc_id", sampled_rows: int = 20_000) -> SpanField:
+    """Fit on those of about ``sampled_rows`` texts that hold a digit or an @."""
+    rows = hash_sample(docs, key, sampled_rows).where(F.col(text).rlike("[0-9@]")).select(text)
+    return fit_span_field(sorted(r[0] for r in rows.collect()))
 
 
 def find_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stresslens.llm.sampling import labelled_texts
 from stresslens.llm.words import word_hashes
 
 _SHAPES = 1 << 16
@@ -107,19 +108,10 @@ def fit_grade_model(texts: list[bytes], grades: list[int], steps: int = 250, rat
     return GradeModel(weights, theta[size] + np.append(0, np.cumsum(np.exp(theta[size + 1 :]))))
 
 
-def learn_grade_model(rated: DataFrame, text: str, grade: str, key: str, most_rows: int = 6000) -> GradeModel:
-    """Fit on at most ``most_rows`` rated rows, taken in a fixed pseudo-random order.
-
-    The bound holds what reaches the calling process; rows without grade or key are left out.
-    """
-    rows = (
-        rated.where(F.col(grade).isNotNull() & F.col(key).isNotNull())
-        .select(F.xxhash64(key).alias("turn"), F.coalesce(text, F.lit("")).cast("binary").alias("text"), F.col(grade).cast("int").alias("grade"))
-        .orderBy("turn", "text", "grade")
-        .limit(most_rows)
-        .collect()
-    )
-    return fit_grade_model([bytes(r["text"]) for r in rows], [r["grade"] for r in rows])
+def learn_grade_model(docs: DataFrame, ratings: DataFrame, text: str = "text", grade: str = "grade", key: str = "doc_id", most_rows: int = 6000) -> GradeModel:
+    """Fit on at most ``most_rows`` rated documents."""
+    rows = labelled_texts(docs, ratings, key, text, grade, most_rows)
+    return fit_grade_model([text.encode() for text, _ in rows], [grade for _, grade in rows])
 
 
 def grade_column(text: str, model: GradeModel, spark: SparkSession):
@@ -148,15 +140,19 @@ def grade_documents(docs: DataFrame, model: GradeModel, text: str = "text", qual
     return docs.withColumn(quality, grade_column(text, model, docs.sparkSession))
 
 
-def rated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled documents with three grades: 0 junk, 1 prose with abuse, 2 clean prose.
+def graded_labels(labels: DataFrame) -> DataFrame:
+    """Ratings as three grades: 0 junk, 1 prose with abuse, 2 clean prose.
 
     Where toxicity wasn't rated, good prose counts as clean.
     """
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(F.col("quality").isin(0, 1))
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
-    return docs.join(labels.select("doc_id", grade.alias("grade")), "doc_id")
+    return labels.where(F.col("quality").isin(0, 1)).select("doc_id", grade.alias("grade"))
+
+
+def corpus_grade_model(spark: SparkSession, data_dir: str) -> GradeModel:
+    """The grade model of the labelled documents in ``data_dir``."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return learn_grade_model(docs, graded_labels(spark.read.parquet(f"{data_dir}/labels.parquet")))
 
 
 #: A document stays when it is at least this likely to be prose rather than junk.
@@ -165,7 +161,7 @@ KEEP_FROM = 0.5
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document, its chance of being prose, and whether it is kept."""
-    model = learn_grade_model(rated_documents(spark, data_dir), "text", "grade", "doc_id")
+    model = corpus_grade_model(spark, data_dir)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     chance = F.col("quality_grade.reach")[0]
     return grade_documents(docs, model).select(

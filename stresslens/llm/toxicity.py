@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stresslens.llm.sampling import labelled_texts
+
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
@@ -120,20 +122,12 @@ def fit_sentence_model(
     return SentenceModel(kept, float(theta[-1]))
 
 
-def learn_sentence_model(labelled: DataFrame, text: str, label: str, key: str, most_rows: int = 6000) -> SentenceModel:
-    """Fit on at most ``most_rows`` labelled rows, taken in a fixed pseudo-random order.
-
-    The bound holds what reaches the calling process; rows without a label or a
-    key are left out, null texts count as empty.
-    """
-    rows = (
-        labelled.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
-        .select(F.xxhash64(key).alias("turn"), F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-        .orderBy("turn", "text", "label")
-        .limit(most_rows)
-        .collect()
-    )
-    return fit_sentence_model([r["text"] for r in rows], [r["label"] for r in rows])
+def learn_sentence_model(
+    docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", most_rows: int = 6000
+) -> SentenceModel:
+    """Fit on at most ``most_rows`` labelled documents; labels other than 0 and 1 are left out."""
+    rows = labelled_texts(docs, labels.where(F.col(label).isin(0, 1)), key, text, label, most_rows)
+    return fit_sentence_model([text for text, _ in rows], [label for _, label in rows])
 
 
 def score_text(text: str, model: SentenceModel, report_from: float = 0.5) -> dict:
@@ -189,7 +183,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, from a model that never saw the held-out third."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = learn_sentence_model(docs.join(labels, "doc_id").where(~held_out("doc_id")), "text", "toxic", "doc_id")
+    model = learn_sentence_model(docs, labels.where(~held_out("doc_id")))
     scored = score_documents(docs, model)
     return scored.select(
         "doc_id",
