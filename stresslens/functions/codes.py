@@ -58,7 +58,7 @@ def plain_decimal(c: str | Column) -> Column:
 def whole_number(c: str | Column) -> Column:
     """Parse a stripped whole number to bigint; anything else is null."""
     t = strip_ws(c)
-    return F.when(t.rlike(WHOLE_NUMBER), t.cast("bigint"))
+    return F.when(t.rlike(WHOLE_NUMBER), t.try_cast("bigint"))
 
 
 def code_in(c: str | Column, codes: list[str] | tuple[str, ...]) -> Column:
