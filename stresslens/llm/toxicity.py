@@ -66,7 +66,8 @@ def _instances(texts: list[str], y: np.ndarray, least_documents: int, least_lift
         seen.update(features)
         if label:
             toxic.update(features)
-    vocabulary = sorted(f for f, n in toxic.items() if seen[f] >= least_documents and n >= least_lift * y.mean() * seen[f])
+    least_share = min(least_lift * y.mean(), (1 + y.mean()) / 2)  # within reach however common toxic texts are
+    vocabulary = sorted(f for f, n in toxic.items() if seen[f] >= least_documents and n >= least_share * seen[f])
     number = {f: i for i, f in enumerate(vocabulary)}
     numbers_of = {word: found for word, features in features_of.items() if (found := [number[f] for f in features if f in number])}
     rows, columns, owner = [], [], []
