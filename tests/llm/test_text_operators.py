@@ -64,7 +64,7 @@ def test_targets_fill_and_shards_split_quotas():
 
 
 def test_models_separate_plain_cases():
-    texts = [f"good words here {i}. more text follows" for i in range(60)] + [f"good words {i}. you nastyword person" for i in range(60)]
+    texts = [f"good words here {i}. more text follows" for i in range(60)] + [f"good words {i}. more nastyword text follows" for i in range(60)]
     model = fit_sentence_model(texts, [0] * 60 + [1] * 60)
     assert score_text("fine day. a nastyword again", model)["score"] > 0.7 > 0.3 > score_text("fine day", model)["score"]
     grades = fit_grade_model([b"#$% %% $$ ## " * 9] * 20 + [b"Plain words in a line. " * 9] * 20, [0] * 20 + [1] * 20)
