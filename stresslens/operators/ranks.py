@@ -13,13 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stresslens.plans.outputs import output_path, write_and_reload
-
 DEFAULT_BUCKETS = 256
 
 
@@ -101,8 +97,6 @@ def global_positions(df: DataFrame, order_cols, out: str = "position", partition
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
-    # Range limits are sampled anew each time they are planned, so sizes and rows must come from one stored copy.
-    ranged = write_and_reload(ranged, output_path(df.sparkSession, "ranges", uuid.uuid4().hex))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",

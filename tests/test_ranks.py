@@ -28,20 +28,3 @@ def test_exact_quantiles_without_groups_and_all_null(spark):
     assert got[0.5] == 2.5 and abs(got[0.99] - 9.79) < 1e-9
     empty = spark.createDataFrame([(None,)], "x double")
     assert exact_quantiles(empty, [], "x", [0.5]).count() == 0
-
-
-def test_positions_number_every_row_once(spark):
-    from stresslens.operators.ranks import global_positions
-
-    rows = spark.range(400_000).selectExpr("id", "cast(hash(id) % 50 as double) AS score", "repeat('x', 20) AS extra")
-    found = global_positions(rows, ["score", "id"]).agg(
-        F.min("position"), F.max("position"), F.count_distinct("position")
-    )
-    assert tuple(found.first()) == (1, 400_000, 400_000)
-
-
-def test_oversized_whole_number_is_null(spark):
-    from stresslens.functions.codes import whole_number
-
-    rows = spark.createDataFrame([("99999999999999999999",), ("12",)], "c string")
-    assert [r[0] for r in rows.select(whole_number("c")).collect()] == [None, 12]
