@@ -1,22 +1,47 @@
-"""Distributed running totals and midranks.
+"""Distributed running totals, midranks, positions and quantiles.
 
 A window ordered over a whole group (or over the whole table) runs in one
-task.  ``prefix_sums`` instead splits each group into ordered range buckets
-whose boundaries come from approximate quantiles, totals each bucket, turns
-the (small) bucket totals into offsets, and runs the window only inside each
-bucket.  The result is exact: buckets are contiguous value ranges, equal
-values always share a bucket, and each bucket's offset is the exact sum of
-every earlier bucket.
+task.  ``prefix_sums`` instead splits each group into contiguous ranges of
+about ``VALUES_PER_RANGE`` values, totals the ranges, turns the totals into
+offsets, and runs the window only inside each range.  The number of ranges
+grows with the data, so the work of one task does not.
+
+The limits between ranges are values picked by their hash.  The same data
+therefore always give the same limits, and a plan branch that Spark computes
+again (or a task repeated after a lost executor) agrees with the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+# One value in this many limits a range.
+VALUES_PER_RANGE = 100_000
+
+
+def _range_limits(df: DataFrame, groups: list[str], order_col: str, per_range: int) -> DataFrame:
+    """Sorted limits of each group that has any, and every ``_stride``-th of them."""
+    picked = df.where(F.col(order_col).isNotNull() & (F.pmod(F.xxhash64(order_col), F.lit(per_range)) == 0))
+    limits = picked.groupBy(*groups).agg(F.sort_array(F.collect_list(order_col)).alias("_limits"))
+    return limits.withColumn("_stride", F.ceil(F.sqrt(F.size("_limits"))).cast("int")).withColumn(
+        "_steps", F.filter("_limits", lambda _, i: (i + 1) % F.col("_stride") == 0))
+
+
+def _range_number(value: Column) -> Column:
+    """How many limits lie below ``value``; 0 where the group has none.
+
+    The steps are compared first, then only the limits between two of them,
+    so a value meets about twice the square root of all limits.
+    """
+    def below(limits: Column) -> Column:
+        return F.size(F.filter(limits, lambda limit: limit < value))
+
+    passed = below(F.col("_steps")) * F.col("_stride")
+    number = passed + below(F.slice("_limits", passed + 1, F.col("_stride") - 1))
+    return F.when(F.col("_limits").isNotNull(), number).otherwise(F.lit(0))
 
 
 def prefix_sums(
@@ -24,7 +49,7 @@ def prefix_sums(
     group_cols: Sequence[str],
     order_col: str,
     value_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
+    per_range: int = VALUES_PER_RANGE,
     suffix: str = "_before",
 ) -> DataFrame:
     """Add, per row, the sum of each value column over rows of the same group
@@ -32,37 +57,27 @@ def prefix_sums(
 
     ``df`` must hold at most one row per ``(group, order value)`` (aggregate
     first).  Adds ``<value><suffix>`` columns.
+
+    Limits and offsets are broadcast.  Both hold one entry per ``per_range``
+    values of ``df``; groups without a limit have neither.
     """
-    groups = list(group_cols)
-    base = df if groups else df.withColumn("_g", F.lit(0))
-    gcols = groups if groups else ["_g"]
+    groups = list(group_cols) or ["_g"]
+    base = df if group_cols else df.withColumn("_g", F.lit(0))
+    limits = _range_limits(base, groups, order_col, per_range)
 
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = base.groupBy(*gcols).agg(
-        F.percentile_approx(F.col(order_col), fractions, 10 * buckets).alias("_bounds")
-    )
-    # bucket = number of boundaries strictly below the value: a monotone map
-    # from values to contiguous ranges, equal values in one bucket.
-    with_bucket = base.join(F.broadcast(bounds), gcols).withColumn(
-        "_bucket", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order_col)))
-    ).drop("_bounds")
-    totals = with_bucket.groupBy(*gcols, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    w_off = Window.partitionBy(*gcols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *gcols, "_bucket",
-        *[F.coalesce(F.sum(f"_t_{v}").over(w_off), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
-    )
-    w_in = Window.partitionBy(*gcols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_bucket.select(
-        "*", *[F.coalesce(F.sum(v).over(w_in), F.lit(0)).alias(f"_l_{v}") for v in value_cols]
-    )
-    out = local.join(F.broadcast(offsets), [*gcols, "_bucket"]).select(
-        *[c for c in local.columns if not c.startswith("_l_") and c != "_bucket"],
-        *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"{v}{suffix}") for v in value_cols],
-    )
-    if not groups:
-        out = out.drop("_g")
-    return out
+    def in_ranges(how: str) -> DataFrame:
+        return base.join(F.broadcast(limits), groups, how).withColumn("_range", _range_number(F.col(order_col)))
+
+    # A group without limits is one range and needs no offset.
+    totals = in_ranges("inner").groupBy(*groups, "_range").agg(*[F.sum(v).alias(v) for v in value_cols])
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "_range", *[F.sum(v).over(earlier).alias(f"_o_{v}") for v in value_cols])
+    smaller = Window.partitionBy(*groups, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    local = in_ranges("left").select(
+        *base.columns, "_range", *[F.sum(v).over(smaller).alias(f"_l_{v}") for v in value_cols])
+    joined = local.join(F.broadcast(offsets.where("_range > 0")), [*groups, "_range"], "left")
+    return joined.select(*df.columns, *[
+        (F.coalesce(f"_o_{v}", F.lit(0)) + F.coalesce(f"_l_{v}", F.lit(0))).alias(f"{v}{suffix}") for v in value_cols])
 
 
 def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, label_col: str | None = None) -> DataFrame:
@@ -77,38 +92,29 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, label
     return df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(*aggs)
 
 
-def midranks(counts: DataFrame, group_cols: Sequence[str], value_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def midranks(counts: DataFrame, group_cols: Sequence[str], value_col: str, per_range: int = VALUES_PER_RANGE) -> DataFrame:
     """Midrank of each distinct value: rows before it plus (ties + 1) / 2.
 
     ``counts`` holds ``t`` (rows per value); this is pandas' average rank.
     """
-    with_before = prefix_sums(counts, group_cols, value_col, ["t"], buckets=buckets)
+    with_before = prefix_sums(counts, group_cols, value_col, ["t"], per_range=per_range)
     return with_before.withColumn("midrank", F.col("t_before") + (F.col("t") + F.lit(1)) / F.lit(2.0))
 
 
-def global_positions(df: DataFrame, order_cols, out: str = "position", partitions: int | None = None) -> DataFrame:
+def global_positions(df: DataFrame, order_by: Sequence[Column], out: str = "position",
+                     per_range: int = VALUES_PER_RANGE) -> DataFrame:
     """1-based position of each row in a total order, without a single-task window.
 
-    Rows are range-partitioned on the full order key (Spark samples the key,
-    so a heavily repeated leading value is split by the later columns), each
-    range partition is numbered locally, and the small table of partition
-    sizes gives every partition its offset.  ``order_cols`` must be a total
-    order (end with a unique key).
+    ``order_by`` holds ascending expressions (negate a number to put large
+    ones first) and ends with a unique key, so rows that tie on the leading
+    expressions are still spread over ranges.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id())
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"),
-    )
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
-    return local.join(F.broadcast(offsets), "_pid").withColumn(
-        out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_offset", "_local")
-
-
-def exact_quantiles(df: DataFrame, group_cols, value_col: str, qs, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    keyed = df.withColumns({"_key": F.struct(*order_by), "_rows": F.lit(1)})
+    return prefix_sums(keyed, [], "_key", ["_rows"], per_range=per_range).select(
+        *df.columns, (F.col("_rows_before") + 1).alias(out))
+
+
+def exact_quantiles(df: DataFrame, group_cols, value_col: str, qs, per_range: int = VALUES_PER_RANGE) -> DataFrame:
     """Interpolated quantiles per group without holding a group in one task.
 
     ``percentile`` keeps every distinct value of a group in one aggregation
@@ -123,7 +129,7 @@ def exact_quantiles(df: DataFrame, group_cols, value_col: str, qs, buckets: int
     gcols = groups if groups else ["_g"]
     base = df if groups else df.withColumn("_g", F.lit(0))
     counts = base.where(F.col(value_col).isNotNull()).groupBy(*gcols, value_col).agg(F.count(F.lit(1)).alias("t"))
-    ranked = prefix_sums(counts, gcols, value_col, ["t"], buckets=buckets)
+    ranked = prefix_sums(counts, gcols, value_col, ["t"], per_range=per_range)
     totals = counts.groupBy(*gcols).agg(F.sum("t").alias("_n"))
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     targets = totals.select(*gcols, "_n", F.explode(qarr).alias("q")).withColumn(

@@ -43,7 +43,7 @@ def test_global_positions_with_heavy_ties(spark):
 
     rows = [(1.0 if i % 3 else float(i % 7), i) for i in range(3000)]
     df = spark.createDataFrame(rows, "s double, id long")
-    got = global_positions(df, [F.col("s").desc(), F.col("id").asc()], partitions=7).collect()
+    got = global_positions(df, [-F.col("s"), F.col("id")], per_range=100).collect()
     want = sorted(rows, key=lambda r: (-r[0], r[1]))
     pos = {r["id"]: r["position"] for r in got}
     assert [pos[i] for _, i in want] == list(range(1, 3001))

@@ -76,13 +76,13 @@ def test_prefix_sums_match_brute_force_across_buckets(spark):
     data = [(g, rnd.randint(0, 300), rnd.randint(1, 5)) for g in ("a", "b") for _ in range(2000)]
     df = spark.createDataFrame(data, "g string, v long, w long").groupBy("g", "v").agg({"w": "sum"}) \
         .withColumnRenamed("sum(w)", "w")
-    got = {(r["g"], r["v"]): r["w_before"] for r in prefix_sums(df, ["g"], "v", ["w"], buckets=16).collect()}
+    got = {(r["g"], r["v"]): r["w_before"] for r in prefix_sums(df, ["g"], "v", ["w"], per_range=16).collect()}
     totals = {}
     for g, v, w in data:
         totals[(g, v)] = totals.get((g, v), 0) + w
     for (g, v), before in got.items():
         assert before == sum(w for (gg, vv), w in totals.items() if gg == g and vv < v)
-    glob = prefix_sums(df.groupBy("v").agg({"w": "sum"}).withColumnRenamed("sum(w)", "w"), [], "v", ["w"], buckets=8)
+    glob = prefix_sums(df.groupBy("v").agg({"w": "sum"}).withColumnRenamed("sum(w)", "w"), [], "v", ["w"], per_range=30)
     assert glob.count() == len({v for _, v in totals})
 
 
