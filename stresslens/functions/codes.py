@@ -37,12 +37,6 @@ def is_blank(c: str | Column) -> Column:
     return F.coalesce(strip_ws(c) == F.lit(""), F.lit(True))
 
 
-def clean_text(c: str | Column) -> Column:
-    """Stripped text, with blank cells as null."""
-    t = strip_ws(c)
-    return F.when(t != F.lit(""), t)
-
-
 def clean_code(c: str | Column) -> Column:
     """Survey code: stripped, ``1.0`` read as ``1``, blank as null."""
     t = F.regexp_replace(strip_ws(c), r"^([0-9]+)\.0$", "$1")
@@ -56,9 +50,9 @@ def plain_decimal(c: str | Column) -> Column:
 
 
 def whole_number(c: str | Column) -> Column:
-    """Parse a stripped whole number to bigint; anything else is null."""
+    """Parse a stripped whole number to bigint; anything else, or one too large, is null."""
     t = strip_ws(c)
-    return F.when(t.rlike(WHOLE_NUMBER), t.cast("bigint"))
+    return F.when(t.rlike(WHOLE_NUMBER), t.try_cast("bigint"))
 
 
 def code_in(c: str | Column, codes: list[str] | tuple[str, ...]) -> Column:

@@ -127,7 +127,7 @@ def consumption_units(aged_14_up: Column, under_14: Column) -> Column:
     return F.lit(1.0) + F.lit(0.5) * (aged_14_up - F.lit(1)) + F.lit(0.3) * under_14
 
 
-def first_match(rules: Sequence[tuple[Column, str]], default: str) -> Column:
+def first_match(rules: Sequence[tuple[Column, str | None]], default: str) -> Column:
     """Ordered rules: the label of the first condition that holds."""
     expr = None
     for cond, label in rules:

@@ -196,11 +196,10 @@ def boosted(trees: int = 100, rate: float = 0.2, depth: int = 6, min_leaf: int =
 ROWS_PER_PARTITION = 200_000
 
 
-def training_partitions(n_rows: int, spark: SparkSession) -> int:
-    """Partitions for an iterative learner: enough for parallelism on large
-    inputs, few on small ones (each iteration pays a task per partition)."""
-    cap = max(1, spark.sparkContext.defaultParallelism * 4)
-    return max(1, min(cap, -(-n_rows // ROWS_PER_PARTITION)))
+def training_partitions(n_rows: int) -> int:
+    """Partitions for an iterative learner: of bounded size on large inputs,
+    few on small ones (each iteration pays a task per partition)."""
+    return max(1, -(-n_rows // ROWS_PER_PARTITION))
 
 
 def fit_pipeline(train: DataFrame, spec: FeatureSpec, learner,
@@ -214,7 +213,7 @@ def fit_pipeline(train: DataFrame, spec: FeatureSpec, learner,
     stages = preprocessing_stages(fitted)
     n = n_rows if n_rows is not None else train.count()
     prepared = PipelineModel(stages=stages).transform(train).select(FEATURES_COL, "label", WEIGHT_COL)
-    prepared = prepared.repartition(training_partitions(n, train.sparkSession)).cache()
+    prepared = prepared.repartition(training_partitions(n)).cache()
     try:
         model = learner.fit(prepared)
     finally:
@@ -228,11 +227,6 @@ def score(model: PipelineModel, rows: DataFrame, out: str = "score") -> DataFram
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1])
 
 
-def with_band(scored: DataFrame, score_col: str = "score") -> DataFrame:
-    """Rounded score (4 places, half-even) and band from the unrounded score."""
-    return scored.withColumn("band", risk_band(F.col(score_col))).withColumn(score_col, F.bround(F.col(score_col), 4))
-
-
 def evaluate(scored: DataFrame, n_train: int | None = None, cut: float = 0.5) -> dict[str, float]:
     """Test metrics from a ``(label, score)`` table (bounded results)."""
     auc = metrics.roc_auc(scored).collect()[0]["auc"]

@@ -26,12 +26,6 @@ def long_form(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), n
     return df.select(*keep, F.explode(pairs).alias("_lf")).select(*keep, f"_lf.{name}", f"_lf.{value}")
 
 
-def rows_from_wide(wide: DataFrame, specs: Sequence[dict[str, Column]]) -> DataFrame:
-    """Turn a one-row wide aggregate into rows, one struct per spec."""
-    structs = [F.struct(*[expr.alias(k) for k, expr in spec.items()]) for spec in specs]
-    return wide.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
-
-
 def top_k_per_group(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -66,8 +60,3 @@ def sample_skewness(x: Column) -> Column:
     m = F.count(x)
     g1 = F.skewness(x)
     return F.when((m >= 3) & (F.var_pop(x) > 0), g1 * F.sqrt(m * (m - 1)) / (m - 2))
-
-
-def rate_pct(label: Column) -> Column:
-    """Share of positive labels as a percentage."""
-    return F.lit(100.0) * F.avg(label)

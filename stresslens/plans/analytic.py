@@ -26,7 +26,7 @@ from stresslens.operators.derive import any_of, burden_ratio, safe_ratio
 from stresslens.plans.cleaning import ADULT_FLAG_RULES, EDUCATION_GROUPS, HOUSEHOLD_FLAG_RULES, education_group
 from stresslens.plans.cohort import LABEL_COLUMNS, employees
 from stresslens.plans.features import PART_TIME, TEMPORARY
-from stresslens.plans.outputs import output_path, write_and_reload
+from stresslens.plans.outputs import dataset_path, write_and_reload
 from stresslens.plans.profiling import contract_class
 from stresslens.operators.sampling import stratified_group_split
 from stresslens.sources.tables import read_table
@@ -45,6 +45,7 @@ NUMERIC_FEATURES = {
     "months_unemployed_5y": "PL271",
     "occupation": "PL051A",
     "household_income": "HY020",
+    "indicator_income": "vhRentaa",
     "consumption_units": "HX240",
     "members": "HX040",
     "rooms": "HH030",
@@ -112,16 +113,8 @@ ORDINAL_FEATURES = ("education", "loan_burden", "dental_burden", "medicine_burde
 EDUCATION_ORDER = tuple(EDUCATION_GROUPS)
 
 # Money features that get ``ln(1 + max(x, 0))`` before scaling.
-MONEY_FEATURES = ("salary", "benefits", "household_income", "rent", "housing_cost", "mortgage", "income_per_unit")
-
-# The thirty model inputs of the final risk model (fifteen numeric, fifteen
-# categorical), the ones a questionnaire answer can also provide.
-MODEL_NUMERIC = ("age", "years_worked", "salary", "mortgage", "rent", "housing_cost", "household_income", "members",
-                 "housing_burden", "occupation", "income_per_unit", "rooms", "consumption_units", "benefits",
-                 "weekly_hours")
-MODEL_CATEGORICAL = ("education", "contract", "schedule", "tenure", "loan_burden", "household_type",
-                     "can_afford_protein", "can_afford_holiday", "can_replace_furniture", "can_heat_home",
-                     "dental_burden", "medicine_burden", "material_deprivation", "income_change", "income_outlook")
+MONEY_FEATURES = ("salary", "benefits", "household_income", "indicator_income", "rent", "housing_cost", "mortgage",
+                  "income_per_unit")
 
 RAW_SOURCES = {**NUMERIC_FEATURES, **CODED_FEATURES}
 FEATURE_OF_RAW = {raw: name for name, raw in RAW_SOURCES.items() if "/" not in raw}
@@ -131,7 +124,7 @@ _ADULT_RAW = ["PB040", "PB150", "PL141", "PL145", "PL150", "PL111AA", "PE041", "
 _PERSON_RAW = ["RB081", "RB280", "RB290", "vrLOWJOB", "vrEU2020", "vrMATSOCDEP", "vrEU2030_nuevo"]
 _HOUSEHOLD_RAW = ["HX060", "vhPobreza", "vhMATDEP", "HS040", "HS050", "HS090", "HS110", "HS150", "HS150_F", "HD080",
                   "HH050", "HH010", "HH021", "HI010", "HI020", "HI020_F", "HI030", "HI030_F", "HI040", "HS200",
-                  "HS200_F", "HS210", "HS210_F", "HS220", "HS220_F", "HY020", "HX240", "HX040", "HH030", "HH060",
+                  "HS200_F", "HS210", "HS210_F", "HS220", "HS220_F", "HY020", "vhRentaa", "HX240", "HX040", "HH030", "HH060",
                   "HH060_F", "HH070", "cuotahip", "cuotahip_F", "HS120", "HS060"]
 
 
@@ -167,9 +160,10 @@ def feature_orders(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
 
 
 def decode(code: Column, mapping: dict[str, str]) -> Column:
-    """Label of a cleaned code; unknown or null gives null."""
+    """Label of a cleaned code; unknown or null gives null.  A variable
+    without codebook entries keeps its codes."""
     if not mapping:
-        return F.lit(None).cast("string")
+        return code
     lit_map = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in sorted(mapping.items())))
     return F.try_element_at(lit_map, code)
 
@@ -198,8 +192,9 @@ def analytic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "weekly_hours": apply_flag_rule(_AD["PL060"]),
         "months_unemployed": plain_decimal("PL080"),
         "months_unemployed_5y": apply_flag_rule(_AD["PL271"]),
-        "occupation": plain_decimal("PL051A"),
+        "occupation": F.floor(plain_decimal("PL051A") / 10) * 10.0,
         "household_income": plain_decimal("HY020"),
+        "indicator_income": plain_decimal("vhRentaa"),
         "consumption_units": plain_decimal("HX240"),
         "members": plain_decimal("HX040"),
         "rooms": plain_decimal("HH030"),
@@ -229,7 +224,7 @@ def analytic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_analytic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw files to the stored analytic table (one typed row per employee)."""
-    return write_and_reload(analytic_rows(spark, data_dir), output_path(spark, "analytic_employees"))
+    return write_and_reload(analytic_rows(spark, data_dir), dataset_path(spark, data_dir, "analytic_employees"))
 
 
 def analytic_with_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -244,7 +239,7 @@ def write_analytic_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     written rows (the split column comes back from the folder names).
     """
     rows = analytic_with_split(spark, data_dir)
-    stored = write_and_reload(rows, output_path(spark, "analytic_by_split"), partition_by=("split",))
+    stored = write_and_reload(rows, dataset_path(spark, data_dir, "analytic_by_split"), partition_by=("split",))
     return stored.select(*rows.columns)
 
 

@@ -17,8 +17,8 @@ from stresslens.operators import models
 from stresslens.functions.codes import strip_ws
 from stresslens.operators.derive import consumption_units, first_match, risk_band, safe_ratio
 from stresslens.plans import analytic, reporting
-from stresslens.plans.modelling import ensure_risk_model
-from stresslens.plans.outputs import output_path, write_and_reload
+from stresslens.plans.modelling import stored_risk_model
+from stresslens.plans.outputs import dataset_path, write_and_reload
 from stresslens.plans.profiling import SALARY_GROUP_MEDIANS_SQL, salary_group_medians
 from stresslens.plans.sqltext import strip
 from stresslens.sources.tables import read_table
@@ -70,7 +70,7 @@ def validate_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     written to a quarantine table with their violations."""
     checked = with_violations(distinct_answers(spark, data_dir))
     quarantine = checked.where(~F.col("valid"))
-    quarantine.write.mode("overwrite").parquet(output_path(spark, "answers_quarantine"))
+    quarantine.write.mode("overwrite").parquet(dataset_path(spark, data_dir, "answers_quarantine"))
     return checked.select("response_id", "valid", "violations")
 
 
@@ -136,40 +136,46 @@ ANSWER_CONSUMPTION_UNITS_SQL = """
 SELECT response_id, CAST(members_14_up + members_under_14 AS INT) AS members,
   1 + 0.5 * (members_14_up - 1) + 0.3 * members_under_14 AS units FROM (SELECT DISTINCT * FROM responses)"""
 
-# Household types of the survey classification (code, name), matched in
-# order by the rules below; the code is the survey's household-type code.
-HOUSEHOLD_TYPES = (
-    ("5", "one person"),
-    ("6", "two adults, no children, under 65"),
-    ("7", "two adults, no children, one 65 or over"),
-    ("9", "single parent"),
-    ("10", "two adults, one child"),
-    ("11", "two adults, two children"),
-    ("12", "two adults, three or more children"),
-    ("13", "other household with children"),
-    ("8", "other household without children"),
-)
-LONE_STATUSES = ("single", "separated", "widowed")
+# Household types by the survey's codes.
+HOUSEHOLD_TYPES = {
+    "1": "one person: man under 30",
+    "2": "one person: man 30 to 64",
+    "3": "one person: man 65 or over",
+    "4": "one person: woman under 30",
+    "5": "one person: woman 30 to 64",
+    "6": "one person: woman 65 or over",
+    "7": "two adults, no children, one 65 or over",
+    "8": "two adults under 65, no children",
+    "9": "other household without children",
+    "10": "one adult with children",
+    "11": "two adults, one child",
+    "12": "two adults, two children",
+    "13": "two adults, three or more children",
+    "14": "other household with children",
+}
 
 
 def household_type_columns() -> tuple[Column, Column]:
-    """First-matching composition rules over an answer's household."""
+    """Code and name of the first composition rule that an answer's household
+    meets; null when it lacks the numbers, or a lone person's sex or age."""
     members = F.col("members_14_up") + F.col("members_under_14")
-    kids = F.col("children")
-    age = F.col("age")
-    rules = [
-        (members == 1, "5"),
-        ((members == 2) & (kids == 0) & (age < 65), "6"),
-        ((members == 2) & (kids == 0) & (age >= 65), "7"),
-        ((kids >= 1) & F.lower(strip_ws("marital_status")).isin(*LONE_STATUSES) & (members == kids + 1), "9"),
-        ((kids == 1) & (members == 3), "10"),
-        ((kids == 2) & (members == 4), "11"),
-        ((kids >= 3) & (members == kids + 2), "12"),
-        (kids >= 1, "13"),
-    ]
-    code = first_match(rules, "8")
-    names = F.create_map(*[x for c, n in HOUSEHOLD_TYPES for x in (F.lit(c), F.lit(n))])
-    return code, F.element_at(names, code)
+    kids, age, sex = F.col("children"), F.col("age"), F.lower(strip_ws("sex"))
+    adults = members - kids
+    lone = [((members == 1) & (sex == who) & in_age, code) for who, codes in (("male", "123"), ("female", "456"))
+            for in_age, code in zip((age < 30, age < 65, age >= 65), codes)]
+    code = first_match([
+        *lone,
+        (members.isNull() | kids.isNull() | (members == 1), None),
+        ((kids == 0) & (members == 2) & (age >= 65), "7"),
+        ((kids == 0) & (members == 2), "8"),
+        (kids == 0, "9"),
+        (adults == 1, "10"),
+        ((adults == 2) & (kids == 1), "11"),
+        ((adults == 2) & (kids == 2), "12"),
+        (adults == 2, "13"),
+    ], "14")
+    names = F.create_map(*[F.lit(x) for pair in HOUSEHOLD_TYPES.items() for x in pair])
+    return code, F.try_element_at(names, code)
 
 
 def household_type_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +270,8 @@ def features_of_answers(answers: DataFrame, medians: DataFrame, type_labels: dic
 
     Amounts are monthly in the questionnaire; household income is annual in
     the survey, so it is multiplied by 12.  Rent and mortgage count only for
-    tenures that pay them.
+    tenures that pay them.  The questionnaire does not ask about furniture, so
+    the model imputes that answer.
     """
     a = with_peer_salary(answers, medians)
     dep = deprivation_columns(F.col("cannot_afford"))
@@ -303,10 +310,10 @@ def features_of_answers(answers: DataFrame, medians: DataFrame, type_labels: dic
         "schedule": F.lower(strip_ws("schedule")),
         "tenure": tenure,
         "loan_burden": _lookup("debt_burden", BURDEN_OF_ANSWER),
-        "household_type": F.element_at(type_map, type_code),
+        "household_type": F.try_element_at(type_map, type_code),
         "can_afford_protein": yes_no(dep["protein"]),
         "can_afford_holiday": yes_no(dep["holiday"]),
-        "can_replace_furniture": F.lit("yes"),
+        "can_replace_furniture": F.lit(None).cast("string"),
         "can_heat_home": yes_no(dep["heating"]),
         "dental_burden": _lookup("dental_burden", BURDEN_OF_ANSWER),
         "medicine_burden": _lookup("medicine_burden", BURDEN_OF_ANSWER),
@@ -358,25 +365,24 @@ def _band(c: str) -> Column:
 def score_answers_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score valid answers with the stored risk model and store the result.
 
-    The model is loaded from storage (trained once and stored first when the
-    data folder has no stored model yet); scoring never refits anything.
+    Fails when ``train_risk_model`` has stored no model for the data folder.
     """
-    model, meta = models.load_model(spark, ensure_risk_model(spark, data_dir))
+    model, meta = stored_risk_model(spark, data_dir)
     scored = score_features(model, answers_to_features(spark, data_dir), meta)
     out = scored.select("response_id", "employee_id", "score", "band")
-    return write_and_reload(out, output_path(spark, "scored_answers"))
+    return write_and_reload(out, dataset_path(spark, data_dir, "scored_answers"))
 
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report job over scored answers: headline figures, band means, high-band
     mix and priority list, each stored as a table; returns the headline rows."""
-    model, meta = models.load_model(spark, ensure_risk_model(spark, data_dir))
+    model, meta = stored_risk_model(spark, data_dir)
     feats = answers_to_features(spark, data_dir)
     scored = score_features(model, feats, meta).select(
         F.col("response_id").alias("person_id"), F.col("_raw").alias("s"), "band", F.col("salary"),
         F.col("housing_burden").alias("capped"), "contract",
         F.col("income_outlook").alias("outlook"))
-    scored = write_and_reload(scored, output_path(spark, "risk_report", "scored"))
+    scored = write_and_reload(scored, dataset_path(spark, data_dir, "risk_report", "scored"))
     parts = {
         "kpis": reporting.risk_kpis_frame(scored),
         "band_means": reporting.band_means_frame(scored),
@@ -384,5 +390,5 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "priority_list": reporting.priority_list_frame(scored),
     }
     for name, df in parts.items():
-        df.write.mode("overwrite").parquet(output_path(spark, "risk_report", name))
-    return spark.read.parquet(output_path(spark, "risk_report", "kpis"))
+        df.write.mode("overwrite").parquet(dataset_path(spark, data_dir, "risk_report", name))
+    return spark.read.parquet(dataset_path(spark, data_dir, "risk_report", "kpis"))

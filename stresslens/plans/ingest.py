@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stresslens.functions.codes import parent_id
-from stresslens.plans.outputs import output_path
+from stresslens.plans.outputs import dataset_path
 from stresslens.sources.tables import KEYS, SCHEMAS, read_table
 
 SURVEY_FILES = ("household_register", "household_detail", "person_register", "adult_detail")
@@ -58,9 +58,9 @@ def ingest_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows = checked_rows(spark, data_dir, name).cache()
     cols = SCHEMAS[name].fieldNames()
     rows.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(
-        output_path(spark, "bronze", name))
+        dataset_path(spark, data_dir, "bronze", name))
     rows.where(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("overwrite").parquet(
-        output_path(spark, "bronze_quarantine", name))
+        dataset_path(spark, data_dir, "bronze_quarantine", name))
     counts = rows.agg(
         F.sum("_copies").alias("rows_read"),
         (F.sum("_copies") - F.count(F.lit(1))).alias("repeats_dropped"),

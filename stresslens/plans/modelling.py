@@ -8,17 +8,18 @@ rows once so the iterative learners do not re-read the raw files.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stresslens.operators import models
 from stresslens.operators.sampling import with_balanced_weight
 from stresslens.plans import analytic
-from stresslens.plans.outputs import output_path
+from stresslens.plans.outputs import dataset_path
 
 THRESHOLD = 0.5
 FINAL_PARAMS = {"trees": 100, "rate": 0.2, "depth": 6, "min_leaf": 1}
@@ -86,8 +87,7 @@ def _metrics_rows(spark, values: dict) -> DataFrame:
 
 def model_path(spark: SparkSession, data_dir: str, name: str = "risk_model") -> str:
     """Storage folder of a model trained on ``data_dir``."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, "models", f"{name}-{tag}")
+    return dataset_path(spark, data_dir, "models", name)
 
 
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,15 +112,30 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _metrics_rows(spark, values)
 
 
+def has_risk_model(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a model is stored for ``data_dir``.  Only a missing folder means no; other faults are raised."""
+    try:
+        spark.read.json(f"{model_path(spark, data_dir)}/meta")
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def ensure_risk_model(spark: SparkSession, data_dir: str) -> str:
     """Folder of the stored risk model for ``data_dir``, training it once
     when none is stored yet."""
-    path = model_path(spark, data_dir)
-    try:
-        spark.read.json(f"{path}/meta").limit(1).collect()
-    except Exception:
+    if not has_risk_model(spark, data_dir):
         train_risk_model(spark, data_dir)
-    return path
+    return model_path(spark, data_dir)
+
+
+def stored_risk_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, dict]:
+    """The stored risk model and its metadata; scoring never trains one."""
+    if not has_risk_model(spark, data_dir):
+        raise FileNotFoundError(f"no risk model is stored for {data_dir}: run train_risk_model first")
+    return models.load_model(spark, model_path(spark, data_dir))
 
 
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,31 +2,28 @@
 
 Jobs that must persist output (splits, models, bronze tables, logs) write
 under one shared root read from the session: ``spark.stresslens.output.dir``
-when set, else the cluster's ``spark.checkpoint.dir``, else the SQL
-warehouse folder.  Writing and reading back also cuts long lineages, so a
-lost executor never forces a job to recompute from the raw files.
+when set, else the checkpoint folder.  Each data folder has a place of its
+own below it, so a job over one dataset never replaces the tables of another.
+Writing and reading back also cuts long lineages, so a lost executor never
+forces a job to recompute from the raw files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
 
-OUTPUT_CONF = "spark.stresslens.output.dir"
+from pyspark.sql import DataFrame, SparkSession
 
+from stresslens.session import checkpoint_root
 
-def output_root(spark: SparkSession) -> str:
-    for key in (OUTPUT_CONF, "spark.checkpoint.dir"):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+OUTPUT_CONF = "spark.stresslens.output.dir"
 
 
-def output_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([output_root(spark), "stresslens", *parts])
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Storage path for what a job keeps about ``data_dir``."""
+    root = spark.conf.get(OUTPUT_CONF, None) or checkpoint_root(spark)
+    dataset = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return "/".join([root.rstrip("/"), "stresslens", dataset, *parts])
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> DataFrame:

@@ -13,7 +13,7 @@ from stresslens.operators.clean import apply_flag_rule
 from stresslens.operators.sampling import class_weight_table, stratified_group_folds, stratified_group_split
 from stresslens.plans.cleaning import ADULT_FLAG_RULES, HOUSEHOLD_FLAG_RULES
 from stresslens.plans.cohort import employees
-from stresslens.plans.outputs import output_path, write_and_reload
+from stresslens.plans.outputs import dataset_path, write_and_reload
 from stresslens.plans.sqltext import EMPLOYEES, code, dec
 from stresslens.sources.tables import read_table
 
@@ -39,7 +39,7 @@ def split_train_test(spark: SparkSession, data_dir: str, seed: int = SEED) -> Da
     """Seeded 80/20 split of the cohort keeping households together, stored
     as a table partitioned by split (a rerun overwrites it)."""
     rows = split_frame(labelled_cohort(spark, data_dir), seed=seed).select("person_id", "household_id", "label", "split")
-    stored = write_and_reload(rows, output_path(spark, "split_train_test"), partition_by=("split",))
+    stored = write_and_reload(rows, dataset_path(spark, data_dir, "split_train_test"), partition_by=("split",))
     return stored.select("person_id", "household_id", "label", "split")
 
 

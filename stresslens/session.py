@@ -44,13 +44,15 @@ def local_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).  A
-    job that needs durable intermediate storage fails loudly when neither is
-    set instead of falling back to a machine-local folder.
+    Reads ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).  When
+    neither is set, a local session uses its warehouse folder; a cluster fails
+    instead of writing to a folder that only one machine sees.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = spark.conf.get("spark.sql.warehouse.dir")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "

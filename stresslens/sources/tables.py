@@ -109,8 +109,3 @@ def read_table(
     if columns is not None:
         df = df.select(*columns)
     return df
-
-
-def text_columns(name: str) -> list[str]:
-    """Columns of a survey table that hold text answers."""
-    return [f.name for f in SCHEMAS[name].fields if isinstance(f.dataType, T.StringType)]

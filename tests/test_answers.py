@@ -47,13 +47,20 @@ def test_peer_salary_hand_cases(spark):
     assert got[4] == (20000.0, "full")
 
 
-def test_household_types_first_match(spark):
-    rows = [(1, 1, 0, 0, 40, "single"), (2, 2, 0, 0, 40, "married"), (3, 2, 0, 0, 70, "married"),
-            (4, 1, 1, 1, 35, "separated"), (5, 2, 2, 2, 35, "married"), (6, 3, 1, 1, 50, "married")]
-    df = spark.createDataFrame(rows, "response_id long, members_14_up int, members_under_14 int, children int, age int, marital_status string")
-    code, _ = answers.household_type_columns()
-    got = {r["response_id"]: r["c"] for r in df.select("response_id", code.alias("c")).collect()}
-    assert got == {1: "5", 2: "6", 3: "7", 4: "9", 5: "11", 6: "13"}
+def test_household_types_follow_the_survey(spark):
+    # Members from 14, members under 14, children, age, sex -> type.
+    cases = [(1, 0, 0, 29, "male", "1"), (1, 0, 0, 30, " Male ", "2"), (1, 0, 0, 65, "male", "3"),
+             (1, 0, 0, 29, "female", "4"), (1, 0, 0, 64, "female", "5"), (1, 0, 0, 65, "female", "6"),
+             (2, 0, 0, 65, "male", "7"), (2, 0, 0, 64, "male", "8"), (3, 0, 0, 40, "male", "9"),
+             (1, 1, 1, 35, "female", "10"), (2, 0, 1, 50, "female", "10"), (2, 1, 1, 35, "male", "11"),
+             (2, 2, 2, 35, "male", "12"), (3, 2, 3, 45, "male", "13"), (3, 1, 1, 50, "male", "14"),
+             (1, 0, 0, 40, None, None), (None, 0, 0, 40, "male", None)]
+    df = spark.createDataFrame(
+        cases, "members_14_up int, members_under_14 int, children int, age int, sex string, want string")
+    code, name = answers.household_type_columns()
+    for r in df.select("*", code.alias("code"), name.alias("name")).collect():
+        assert r["code"] == r["want"], r
+        assert r["name"] == answers.HOUSEHOLD_TYPES.get(r["want"])
 
 
 def test_answers_to_features_only_valid(spark, small_dir):
@@ -61,3 +68,4 @@ def test_answers_to_features_only_valid(spark, small_dir):
     valid = answers.validate_answers(spark, small_dir).where("valid").count()
     assert feats.count() == valid
     assert feats.where(F.col("salary").isNull()).count() == 0
+    assert feats.where("can_replace_furniture IS NOT NULL OR household_type IS NULL").count() == 0

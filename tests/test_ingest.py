@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_matches
 from stresslens.plans import ingest
-from stresslens.plans.outputs import output_path
+from stresslens.plans.outputs import dataset_path
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -19,8 +19,8 @@ def test_ingest_writes_bronze_and_quarantine_and_reruns_replace(spark, data_root
     second = {r["file"]: r for r in ingest.ingest_survey_files(spark, data_dir).collect()}
     assert first == second
     for name, row in second.items():
-        bronze = spark.read.parquet(output_path(spark, "bronze", name))
+        bronze = spark.read.parquet(dataset_path(spark, data_dir, "bronze", name))
         assert bronze.count() == row["rows_written"]
         assert bronze.schema == ingest.SCHEMAS[name]
-        bad = spark.read.parquet(output_path(spark, "bronze_quarantine", name))
+        bad = spark.read.parquet(dataset_path(spark, data_dir, "bronze_quarantine", name))
         assert bad.count() == row["rows_quarantined"]

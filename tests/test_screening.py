@@ -44,6 +44,18 @@ def test_chi_square_tail_hand_values():
     assert math.isclose(p4, math.exp(-5) * (1 + 5), rel_tol=1e-12)
 
 
+def test_chi_square_tail_at_any_degrees_of_freedom(spark):
+    from stresslens.functions.distributions import chi2_sf
+
+    # The median of the distribution is near d (1 - 2 / (9 d))^3, where the tail is one half.
+    cases = [(d * (1 - 2 / (9 * d)) ** 3, d) for d in (1, 2, 3, 80, 81, 99, 100, 5001, 40000)] + [(0.0, 7), (3.0, 0)]
+    got = spark.createDataFrame(cases, "s double, d int").select(chi2_sf("s", "d").alias("p")).toPandas()["p"]
+    for (s, d), p in zip(cases, got):
+        assert math.isclose(p, _one(f"SELECT {chi2_sf_sql('s', 'd')} FROM (SELECT {s}::DOUBLE s, {d} d)"), rel_tol=1e-9)
+    assert (got[3:9] - 0.5).abs().max() < 1e-3
+    assert list(got[-2:]) == [1.0, 1.0]
+
+
 def test_chi_square_table_hand_case(spark):
     cells = spark.createDataFrame(
         [("v", "a", 0, 10), ("v", "a", 1, 20), ("v", "b", 0, 20), ("v", "b", 1, 10)],
