@@ -141,20 +141,31 @@ def sweep_grid(start: int = 5, stop: int = 94) -> list[float]:
     return [k / 100 for k in range(start, stop + 1)]
 
 
+def cuts_reached(score: Column, cuts: Sequence[float], first: int = 0) -> Column:
+    """How many of the ascending ``cuts`` a score reaches, by halving them."""
+    if not cuts:
+        return F.lit(first)
+    half = len(cuts) // 2
+    return F.when(score >= cuts[half], cuts_reached(score, cuts[half + 1:], first + half + 1)).otherwise(
+        cuts_reached(score, cuts[:half], first))
+
+
 def cut_counts(scored: DataFrame, cuts: Sequence[float], label: str = "label", score: str = "score") -> DataFrame:
-    """tp, fp, P, N at each cut, from one aggregate of conditional counts."""
-    rows = scored.where(F.col(score).isNotNull())
+    """tp, fp, P, N at each cut.
+
+    Rows are counted once, by the cuts that their score reaches; each cut then
+    adds up the few counts above it.
+    """
+    cuts = sorted(cuts)
     y = F.col(label) == 1
-    aggs = [F.count_if(y).alias("P"), F.count_if(~y).alias("N")]
-    for i, c in enumerate(cuts):
-        aggs += [F.count_if((F.col(score) >= c) & y).alias(f"tp{i}"), F.count_if((F.col(score) >= c) & ~y).alias(f"fp{i}")]
-    wide = rows.agg(*aggs)
-    structs = F.array(*[
-        F.struct(F.lit(c).alias("cut"), F.col(f"tp{i}").alias("tp"), F.col(f"fp{i}").alias("fp"),
-                 F.col("P").alias("P"), F.col("N").alias("N"))
-        for i, c in enumerate(cuts)
-    ])
-    return wide.select(F.explode(structs).alias("r")).select("r.*")
+    counts = scored.where(F.col(score).isNotNull()).groupBy(cuts_reached(F.col(score), cuts).alias("reached")).agg(
+        F.count_if(y).alias("pos"), F.count_if(~y).alias("neg"))
+    grid = scored.sparkSession.createDataFrame([(i, float(c)) for i, c in enumerate(cuts)], "place int, cut double")
+    above = F.col("reached") > F.col("place")
+    # At most one row per cut on either side.
+    return grid.join(F.broadcast(counts), F.lit(True), "left").groupBy("cut").agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in (
+            ("tp", F.when(above, F.col("pos"))), ("fp", F.when(above, F.col("neg"))), ("P", F.col("pos")), ("N", F.col("neg")))])
 
 
 def threshold_sweep(scored: DataFrame, cuts: Sequence[float] | None = None, default_cut: float = 0.5,
