@@ -4,8 +4,8 @@ Every model and report works on one population: salaried workers of one
 region (``ES30``) found in all four survey files.  The cohort is built by
 joining households (register with detail) and persons (register with adult
 interview), then filtering; Catalyst pushes the region and employment
-predicates below the joins into the Parquet scans, and semi joins keep the
-person register from multiplying rows.
+predicates below the joins, a plain test of the region into the Parquet scan,
+and semi joins keep the person register from multiplying rows.
 
 The label marks a household as financially stressed when at least two of
 five hardship conditions hold.
@@ -107,8 +107,10 @@ def employees(
         adults = ad.join(pr, ad["PB030"] == pr["RB030"], "left_semi")
     adults = adults.withColumn("household_id", parent_id("PB030"))
     joined = adults.join(households, adults["household_id"] == households["HB030"], "inner")
+    # Parquet can test whether a code contains the region, but not strip it first.
     cohort = joined.where(
-        (strip_ws("DB040") == REGION) & code_in("PL032", [WORKING]) & code_in("PL040A", [EMPLOYEE])
+        F.col("DB040").contains(REGION) & (strip_ws("DB040") == REGION)
+        & code_in("PL032", [WORKING]) & code_in("PL040A", [EMPLOYEE])
     )
     cohort = cohort.dropDuplicates(["household_id", "PB030"]).withColumnRenamed("PB030", "person_id")
     keep = ["person_id", "household_id"]
