@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stresslens.llm.byte_pairs import encode_documents, multilingual_ranks
 from stresslens.llm.mixing import mix_sources, word_count
 from stresslens.llm.personal_data import learn_span_field, mask_column
-from stresslens.llm.quality import KEEP_FROM, corpus_grade_model, grade_documents
+from stresslens.llm.quality import KEEP_FROM, corpus_grade_model, grade_column
 from stresslens.llm.shingle_join import jaccard_components
 from stresslens.llm.storage import stored
 
@@ -20,8 +20,7 @@ from stresslens.llm.storage import stored
 def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality grades take for junk; texts without a word are junk."""
     model = corpus_grade_model(spark, data_dir)
-    graded = grade_documents(docs, model, quality="_grade")
-    return graded.where(F.col("_grade.reach")[0] >= KEEP_FROM).select(*docs.columns)
+    return docs.where(grade_column("text", model, spark)["reach"][0] >= KEEP_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,10 +42,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents by source weight, some more than once, shuffled within output shards."""
-    sized = docs.withColumn("_size", word_count("text"))
-    dealt = mix_sources(sized, "source", "_size", "doc_id").select(*docs.columns, F.posexplode("shards").alias("_turn", "_shard"))
-    order = F.xxhash64("_shard", "_turn", "doc_id")
-    return dealt.repartition("_shard", F.pmod(order, F.lit(64))).sortWithinPartitions("_shard", order).select(*docs.columns)
+    sized = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count("text").alias("size"))
+    dealt = mix_sources(sized, "source", "size", "doc_id").select("row", F.posexplode("shards").alias("turn", "shard"))
+    order = F.xxhash64("shard", "turn", "row.doc_id")
+    return dealt.repartition("shard", F.pmod(order, F.lit(64))).sortWithinPartitions("shard", order).select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -135,11 +135,12 @@ def mix_sources(
     )
     dealt = dealt.groupBy("_number", "_block").agg(F.sort_array(F.collect_list("copy"))["shard"].alias("_copies"))
     limits = sources.join(spark.createDataFrame(cuts, "_number int, _passes int, _cut long"), "_number").withColumnRenamed("_source", "_from")
-    placed = docs.withColumn("_turn", turn).join(limits, docs[source].eqNullSafe(limits["_from"])).withColumn("_block", block)
+    whole = docs.select(F.struct(*docs.columns).alias("_row"), F.col(source).alias("_source"), turn.alias("_turn"))
+    placed = whole.join(limits, F.col("_source").eqNullSafe(F.col("_from"))).withColumn("_block", block)
     placed = placed.join(dealt, ["_number", "_block"], "left")
     copies = F.col("_passes") + (F.col("_turn") <= F.col("_cut")).cast("int")
     taken = F.slice(F.coalesce("_copies", F.array().cast("array<int>")), F.lit(1), copies)
-    return placed.select(*docs.columns, "source_size", "target", taken.alias("shards"))
+    return placed.select("_row.*", "source_size", "target", taken.alias("shards"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
