@@ -325,7 +325,7 @@ def features_of_answers(answers: DataFrame, medians: DataFrame, type_labels: dic
         "response_id",
         F.upper(strip_ws("employee_id")).alias("employee_id"),
         F.date_trunc("minute", F.col("submitted_at")).cast("timestamp_ntz").alias("submitted_minute"),
-        "received_at",
+        "submitted_at", "received_at",
         *[e.alias(n) for n, e in numeric.items()],
         *[e.alias(n) for n, e in categorical.items()],
     )

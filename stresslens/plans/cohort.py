@@ -84,11 +84,13 @@ def employees(
     household_columns: Sequence[str] = (),
     person_columns: Sequence[str] = (),
     label: bool = False,
+    every_region: bool = False,
 ) -> DataFrame:
     """Cohort rows with the requested raw columns, one row per person.
 
     Output: ``person_id``, ``household_id``, optional ``label`` and the raw
-    adult, household and person columns asked for.  Identical repeated adult
+    adult, household and person columns asked for.  With ``every_region``, the
+    employees of the whole country and their raw region ``DB040``.  Identical repeated adult
     rows count once; the de-duplication runs after the filters on
     ``(household_id, person_id)`` so it reuses the join's partitioning.
     """
@@ -107,13 +109,12 @@ def employees(
         adults = ad.join(pr, ad["PB030"] == pr["RB030"], "left_semi")
     adults = adults.withColumn("household_id", parent_id("PB030"))
     joined = adults.join(households, adults["household_id"] == households["HB030"], "inner")
-    # Parquet can test whether a code contains the region, but not strip it first.
-    cohort = joined.where(
-        F.col("DB040").contains(REGION) & (strip_ws("DB040") == REGION)
-        & code_in("PL032", [WORKING]) & code_in("PL040A", [EMPLOYEE])
-    )
+    cohort = joined.where(code_in("PL032", [WORKING]) & code_in("PL040A", [EMPLOYEE]))
+    if not every_region:
+        # Parquet can test whether a code contains the region, but not strip it first.
+        cohort = cohort.where(F.col("DB040").contains(REGION) & (strip_ws("DB040") == REGION))
     cohort = cohort.dropDuplicates(["household_id", "PB030"]).withColumnRenamed("PB030", "person_id")
-    keep = ["person_id", "household_id"]
+    keep = ["person_id", "household_id", *(["DB040"] if every_region else [])]
     if label:
         cohort = with_stress_label(cohort)
         keep.append("label")
@@ -220,7 +221,37 @@ SELECT label, employees, employees / (SELECT sum(employees) FROM counts) AS shar
 FROM counts"""
 
 
+def regional_stress_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees and stress rate of every region, counted and weighted by the
+    number of people each employee stands for; spellings of a region are joined."""
+    emp = employees(spark, data_dir, adult_columns=["PB040"], label=True, every_region=True)
+    weight = F.when((F.col("PB040") > 0) & (F.col("PB040") < float("inf")), F.col("PB040")).otherwise(F.lit(0.0))
+    sums = emp.groupBy(F.upper(strip_ws("DB040")).alias("region")).agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.sum("label").cast("bigint").alias("stressed"),
+        F.sum(weight).alias("est_employees"),
+        F.sum(weight * F.col("label")).alias("est_stressed"),
+    )
+    return sums.select(
+        "region", "employees", "stressed", (100.0 * F.col("stressed") / F.col("employees")).alias("rate"),
+        "est_employees", "est_stressed", F.try_divide(100.0 * F.col("est_stressed"), F.col("est_employees")).alias("est_rate"))
+
+
+REGIONAL_STRESS_ESTIMATES_SQL = with_ctes(HOUSEHOLD_LABEL_CTE) + f"""
+, people AS (
+  SELECT DISTINCT a.PB030, upper({strip('r.DB040')}) AS region, CAST(l.conditions_met >= 2 AS INT) AS label,
+    CASE WHEN a.PB040 > 0 AND isfinite(a.PB040) THEN a.PB040 ELSE 0 END AS weight
+  FROM adult_detail a
+  JOIN household_register r ON r.DB030 = a.PB030 // 100
+  JOIN hlabel l ON l.household_id = a.PB030 // 100
+  WHERE a.PB030 IN (SELECT RB030 FROM person_register) AND {is_in('a.PL032', ('1',))} AND {is_in('a.PL040A', ('3',))})
+SELECT region, count(*) AS employees, CAST(sum(label) AS BIGINT) AS stressed, 100.0 * sum(label) / count(*) AS rate,
+  sum(weight) AS est_employees, sum(weight * label) AS est_stressed,
+  100 * sum(weight * label) / nullif(sum(weight), 0) AS est_rate
+FROM people GROUP BY region"""
+
+
 __all__ = [
     "employees", "employee_cohort", "household_stress_label", "cohort_funnel",
-    "region_code_audit", "class_balance", "with_stress_label", "stress_conditions",
+    "region_code_audit", "class_balance", "regional_stress_estimates", "with_stress_label", "stress_conditions",
 ]

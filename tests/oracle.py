@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,6 +30,8 @@ def _norm(v, places):
         if math.isnan(v):
             return None
         return round(v, places)
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
     if isinstance(v, list):

@@ -11,6 +11,7 @@ CASES = [
     (cohort.cohort_funnel, cohort.COHORT_FUNNEL_SQL),
     (cohort.region_code_audit, cohort.REGION_CODE_AUDIT_SQL),
     (cohort.class_balance, cohort.CLASS_BALANCE_SQL),
+    (cohort.regional_stress_estimates, cohort.REGIONAL_STRESS_ESTIMATES_SQL),
 ]
 
 
