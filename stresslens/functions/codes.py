@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 WHOLE_NUMBER = r"^-?[0-9]+$"
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: str | Column) -> Column:
@@ -29,7 +30,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove white space (spaces, tabs, line breaks) from both ends."""
-    return F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", "")
+    return F.btrim(_col(c).cast("string"), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: str | Column) -> Column:
@@ -39,8 +40,8 @@ def is_blank(c: str | Column) -> Column:
 
 def clean_code(c: str | Column) -> Column:
     """Survey code: stripped, ``1.0`` read as ``1``, blank as null."""
-    t = F.regexp_replace(strip_ws(c), r"^([0-9]+)\.0$", "$1")
-    return F.when(t != F.lit(""), t)
+    t = strip_ws(c)
+    return F.when(t.rlike(r"^[0-9]+\.0$"), F.substring_index(t, ".", 1)).when(t != F.lit(""), t)
 
 
 def plain_decimal(c: str | Column) -> Column:
