@@ -1,14 +1,18 @@
 """License notices in documents, found by conditional compression.
 
-A notice compresses far better when the right template is at hand.  Each
-candidate block is compressed alone and with every template as a raw zstandard
-dictionary; the templates that save most are then compared word by word, because
-one word or number can make it another license.
+A notice compresses far better when the right template is at hand.  Around each
+signal word the templates whose words occur there are compared word by word,
+because one word or number can make it another license; the stretch that agrees
+is then compressed alone and with the template as a raw zstandard dictionary.
+Line breaks and comment signs do not count.
 """
 
 from __future__ import annotations
 
+import pkgutil
 import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -17,6 +21,25 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
+def _whole_texts(name: str) -> list[str]:
+    """A license's full text, also without the advice on its use that may follow the terms."""
+    text = pkgutil.get_data("stresslens.llm", f"license_texts/{name}.txt").decode()
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    return [text, terms + end] if end else [text]
+
+
+_WHOLE = "Apache-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause CC0-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MPL-2.0".split()
+_GNU = (
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+)
+_GNU_HEADER = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, "
+
 #: Customary wording of common license notices: (SPDX identifier, text).
 NOTICES = (
     ("MIT", "Released under the MIT License."),
@@ -34,6 +57,24 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under the CC0 1.0 license."),
+    (
+        "Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+        You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+        See the License for the specific language governing permissions and limitations under the License.""",
+    ),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+        If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
+    *((name, _GNU_HEADER.format(kind) + f"either version {number} of the License, or (at your option) any later version.") for name, kind, number, _ in _GNU),
+    *((name, _GNU_HEADER.format(kind) + f"version {number}.") for name, kind, number, _ in _GNU),
+    *((name, f"GNU {kind} Public License Version {number}, {date}") for name, kind, number, date in _GNU),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    *((name, text) for name in _WHOLE for text in _whole_texts(name)),
 )
 
 #: Words that every notice may lack or change without becoming another license.
@@ -41,55 +82,107 @@ FREE_WORDS = frozenset("a all and are at by-law file in is it its of or released
 
 _SIGNAL = re.compile(r"licen[cs]|permission is hereby granted|redistribution and use")
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-_BEFORE, _AFTER = 120, 280
+_WHOLE_TEXT = 100
 
 
-@lru_cache(maxsize=8)
-def _compressors(notices: tuple) -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    raw = zstandard.DICT_TYPE_RAWCONTENT
-    return [
-        (name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=raw)))
-        for name, text in notices
-    ]
-
-
-def candidate_blocks(lowered: str) -> list[tuple[int, int]]:
-    """Stretches around words that every notice holds, within their line; near ones are one block."""
-    blocks: list[tuple[int, int]] = []
-    for m in _SIGNAL.finditer(lowered):
-        if blocks and m.end() <= blocks[-1][1]:
-            continue
-        start = max(lowered.rfind("\n", 0, m.start()) + 1, m.start() - _BEFORE, blocks[-1][1] if blocks else 0)
-        line = lowered.find("\n", m.end())
-        blocks.append((start, min(len(lowered) if line < 0 else line, m.end() + _AFTER)))
-    return blocks
-
-
-def identify(block: str, notices: tuple = NOTICES, tried: int = 4) -> dict | None:
-    """The notice whose wording a lower-case block repeats, or None.
-
-    Of the ``tried`` templates that save most bytes, one is confirmed when all its
-    telling words occur in order and at least three quarters of the others; the
-    fewest changes win, then the longer template.
+class _Template:
+    """A notice's words, the telling ones among them, and how many of these may be missing.
+
+    A short notice must hold every telling word.  Whole license texts differ in
+    names and addresses, so a few words in a hundred may, 20 at most.
     """
-    data = block.encode()
-    alone = len(zstandard.ZstdCompressor(level=3).compress(data))
-    ranked = sorted(((alone - len(c.compress(data)), i) for i, (_, _, c) in enumerate(_compressors(notices))), key=lambda x: (-x[0], x[1]))
-    places = [(m.start(), m.end(), m.group()) for m in _WORD.finditer(block)]
-    words, best = [w for _, _, w in places], None
-    for saved, i in ranked[:tried]:
-        name, wanted, _ = _compressors(notices)[i]
-        same = [m for m in SequenceMatcher(None, wanted, words, autojunk=False).get_matching_blocks() if m.size]
+
+    def __init__(self, name: str, text: str) -> None:
+        self.name, self.words = name, _WORD.findall(text.lower())
+        self.telling = Counter(w for w in self.words if w not in FREE_WORDS)
+        self.spare = min(len(self.words) // 25, 20) if len(self.words) >= _WHOLE_TEXT else 0
+        self.reach = len(self.words) + len(self.words) // 2 + 1
+        raw = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compressor = zstandard.ZstdCompressor(level=3, dict_data=raw)
+
+    def may_occur(self, counts: Counter) -> bool:
+        """Whether a text with these words can hold the notice."""
+        lacking = 0
+        for word, n in self.telling.items():
+            lacking += max(n - counts[word], 0)
+            if lacking > self.spare:
+                return False
+        return True
+
+    def match(self, words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
+        """Where the notice begins and ends in ``words``, and the words missing and added."""
+        same = [m for m in SequenceMatcher(None, self.words, words, autojunk=len(self.words) >= _WHOLE_TEXT).get_matching_blocks() if m.size]
+        # Common words far from the rest of the notice are not part of it.
+        free = lambda m: all(w in FREE_WORDS for w in self.words[m.a : m.a + m.size])
+        while len(same) > 1 and free(same[0]) and same[1].b - same[0].b > 2 * same[0].size:
+            same.pop(0)
+        while len(same) > 1 and free(same[-1]) and same[-1].b - same[-2].b - same[-2].size > same[-1].size:
+            same.pop()
         hit = {k for m in same for k in range(m.a, m.a + m.size)}
-        missing = [w for k, w in enumerate(wanted) if k not in hit]
-        if saved <= 0 or len(hit) < 0.75 * len(wanted) or any(w not in FREE_WORDS for w in missing):
-            continue
+        missing = [w for k, w in enumerate(self.words) if k not in hit]
+        if len(hit) < 0.75 * len(self.words) or sum(w not in FREE_WORDS for w in missing) > self.spare:
+            return None
         first, last = same[0].b, same[-1].b + same[-1].size
-        added = [w for k, w in enumerate(words[first:last], first) if not any(m.b <= k < m.b + m.size for m in same)]
-        rank = (-len(missing) - len(added), len(wanted))
-        if len(added) <= len(wanted) // 2 and (best is None or rank > best[0]):
-            best = (rank, {"license": name, "start": places[first][0], "end": places[last - 1][1], "saved_bytes": saved, "missing": missing, "added": added})
-    return best and best[1]
+        taken = {k for m in same for k in range(m.b, m.b + m.size)}
+        added = [w for k, w in enumerate(words[first:last], first) if k not in taken]
+        return (first, last, missing, added) if len(added) <= len(self.words) // 2 else None
+
+
+@lru_cache(maxsize=8)
+def _templates(notices: tuple) -> list[_Template]:
+    return [_Template(name, text) for name, text in notices]
+
+
+def find_notices(lowered: str, notices: tuple = NOTICES) -> list[dict]:
+    """All notices whose wording a lower-case text repeats, in order; none overlap.
+
+    Around each signal word every template is tried that can occur there and saves
+    bytes.  The one with most words in common, less those missing and added, wins;
+    the text before and after it is searched again.
+    """
+    signals = [m.start() for m in _SIGNAL.finditer(lowered)]
+    if not signals:
+        return []
+    places = [(m.start(), m.end()) for m in _WORD.finditer(lowered)]
+    words = [lowered[s:e] for s, e in places]
+    ends = [e for _, e in places]
+    marks = sorted({bisect_right(ends, at) for at in signals})
+    counts = Counter(words)
+    possible = [t for t in _templates(notices) if t.may_occur(counts)]
+    plain = zstandard.ZstdCompressor(level=3)
+
+    def best_at(mark: int, low: int, high: int) -> tuple | None:
+        best = None
+        for template in possible:
+            start, end = max(low, mark - template.reach), min(high, mark + template.reach)
+            near = words[start:end]
+            if not template.may_occur(Counter(near)) or not (match := template.match(near)):
+                continue
+            first, last, missing, added = match
+            rank = len(template.words) - 2 * len(missing) - len(added)
+            if best and rank <= best[0]:
+                continue
+            data = lowered[places[start + first][0] : places[start + last - 1][1]].encode()
+            saved = len(plain.compress(data)) - len(template.compressor.compress(data))
+            if saved > 0:
+                best = (rank, start + first, start + last, {"license": template.name, "saved_bytes": saved, "missing": missing, "added": added})
+        return best
+
+    found, ahead = [], [(0, len(words))] if possible else []
+    while ahead:
+        low, high = ahead.pop()
+        for mark in marks[bisect_left(marks, low) : bisect_left(marks, high)]:
+            if best := best_at(mark, low, high):
+                _, first, last, notice = best
+                found.append({**notice, "start": places[first][0], "end": places[last - 1][1]})
+                ahead += [(low, first), (last, high)]
+                break
+    return sorted(found, key=lambda n: n["start"])
+
+
+def identify(block: str, notices: tuple = NOTICES) -> dict | None:
+    """The first notice in a lower-case text, or None."""
+    return next(iter(find_notices(block, notices)), None)
 
 
 _FOUND = pa.list_(
@@ -104,14 +197,7 @@ def license_column(text: str, notices: tuple = NOTICES):
 
     @F.arrow_udf("array<struct<license:string,start:int,end:int,saved_bytes:int,missing:array<string>,added:array<string>>>")
     def scan(texts: pa.Array) -> pa.Array:
-        out = []
-        for value in texts:
-            lowered, found = (value.as_py() or "").lower(), []
-            for start, end in candidate_blocks(lowered):
-                if notice := identify(lowered[start:end], notices):
-                    found.append({**notice, "start": notice["start"] + start, "end": notice["end"] + start})
-            out.append(found)
-        return pa.array(out, _FOUND)
+        return pa.array([find_notices((value.as_py() or "").lower(), notices) for value in texts], _FOUND)
 
     return scan.asNondeterministic()(F.col(text))
 

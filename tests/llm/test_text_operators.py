@@ -5,7 +5,7 @@ import re
 import numpy as np
 
 from stresslens.llm.byte_pairs import decode_documents, encode_documents, multilingual_ranks, text_pieces
-from stresslens.llm.licenses import identify
+from stresslens.llm.licenses import identify, scan_licenses
 from stresslens.llm.mixing import fill_targets, shard_slots
 from stresslens.llm.passages import repeated_passages
 from stresslens.llm.personal_data import base_spans
@@ -70,3 +70,20 @@ def test_models_separate_plain_cases():
     grades = fit_grade_model([b"#$% %% $$ ## " * 9] * 20 + [b"Plain words in a line. " * 9] * 20, [0] * 20 + [1] * 20)
     assert grades.reach(grades.score(b"Other words in the line."))[0] > 0.5 > grades.reach(grades.score(b"## %% $ ##"))[0]
     assert identify("licensed under cc by-sa 4.0")["license"] == "CC-BY-SA-4.0"
+
+
+def test_wrapped_license_texts_are_found(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    gpl = """x = 1
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following license conditions
+ * are met:"""
+    docs = spark.createDataFrame(list(enumerate([mit, gpl, bsd])), "doc_id long, text string")
+    found = {r["doc_id"]: [n["license"] for n in r["licenses"]] for r in scan_licenses(docs).collect()}
+    assert found == {0: ["MIT"], 1: ["GPL-3.0"], 2: ["BSD-3-Clause"]}
