@@ -87,3 +87,9 @@ in the Software without restriction, including without limitation the rights"""
     docs = spark.createDataFrame(list(enumerate([mit, gpl, bsd])), "doc_id long, text string")
     found = {r["doc_id"]: [n["license"] for n in r["licenses"]] for r in scan_licenses(docs).collect()}
     assert found == {0: ["MIT"], 1: ["GPL-3.0"], 2: ["BSD-3-Clause"]}
+
+
+def test_every_notice_on_a_line_is_found(spark):
+    line = "Licensed under the Apache License, Version 2.0. Released under the MIT License. Licensed under CC BY 4.0. Released under the BSD 3-Clause License."
+    docs = spark.createDataFrame([(1, line)], "doc_id long, text string")
+    assert [n["license"] for n in scan_licenses(docs).first()["licenses"]] == ["Apache-2.0", "MIT", "CC-BY-4.0", "BSD-3-Clause"]
