@@ -93,3 +93,18 @@ def test_every_notice_on_a_line_is_found(spark):
     line = "Licensed under the Apache License, Version 2.0. Released under the MIT License. Licensed under CC BY 4.0. Released under the BSD 3-Clause License."
     docs = spark.createDataFrame([(1, line)], "doc_id long, text string")
     assert [n["license"] for n in scan_licenses(docs).first()["licenses"]] == ["Apache-2.0", "MIT", "CC-BY-4.0", "BSD-3-Clause"]
+
+
+def test_passages_with_changed_words_are_found(spark):
+    draw = np.random.default_rng(3)
+    texts = []
+    for pair in range(100):
+        shared = [f"s{pair}x{i}" for i in range(80)]
+        changed = shared.copy()
+        for i in draw.choice(np.arange(1, 79), 12, replace=False):
+            changed[i] = f"c{pair}x{i}"
+        texts += [" ".join([*(f"a{pair}x{i}" for i in range(30)), *shared]), " ".join([*changed, *(f"b{pair}x{i}" for i in range(30))])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["other_id"]) for r in repeated_passages(docs, "doc_id", "text").collect()}
+    assert found <= {(i + 1, i) for i in range(0, 200, 2)}
+    assert len(found) >= 95
