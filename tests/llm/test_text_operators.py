@@ -108,3 +108,16 @@ def test_passages_with_changed_words_are_found(spark):
     found = {(r["doc_id"], r["other_id"]) for r in repeated_passages(docs, "doc_id", "text").collect()}
     assert found <= {(i + 1, i) for i in range(0, 200, 2)}
     assert len(found) >= 95
+
+
+def test_passage_of_common_parts_is_found(spark):
+    one, two = (" ".join(f"{c}{i}" for i in range(30)) for c in "xy")
+    own = lambda i: " ".join(f"d{i}w{k}" for k in range(40))
+    texts = [f"{own(i)} {one} {own(i + 100)} {two}" for i in range(12)]
+    texts[5], texts[7] = f"{own(5)} {one} {two}", f"{one} {two} {own(7)}"
+    # Elsewhere the words around the join are common as well.
+    join = " ".join([*one.split()[-14:], *two.split()[:14]])
+    texts[0], texts[11] = f"{texts[0]} {own(200)} {join}", f"{texts[11]} {own(211)} {join}"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = repeated_passages(docs, "doc_id", "text").collect()
+    assert [(r["doc_id"], r["other_id"], r["first_word"], r["n_words"]) for r in found] == [(7, 5, 0, 60)]
