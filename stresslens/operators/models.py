@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -193,6 +193,16 @@ def boosted(trees: int = 100, rate: float = 0.2, depth: int = 6, min_leaf: int =
                          minWeightFractionPerNode=min_weight_fraction, seed=seed)
 
 
+def first_trees(spark: SparkSession, model: GBTClassificationModel, trees: int) -> GBTClassificationModel:
+    """The ensemble as it was after ``trees`` rounds, which equals a fit of that many trees."""
+    ml, whole, cut = spark._jvm.org.apache.spark.ml, model._java_obj, []
+    for values, kind in ((whole.trees(), ml.regression.DecisionTreeRegressionModel), (whole.treeWeights(), spark._jvm.double)):
+        cut.append(spark.sparkContext._gateway.new_array(kind, trees))
+        for i in range(trees):
+            cut[-1][i] = values[i]
+    return GBTClassificationModel(ml.classification.GBTClassificationModel(model.uid, *cut))
+
+
 ROWS_PER_PARTITION = 200_000
 
 

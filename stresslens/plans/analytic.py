@@ -26,7 +26,7 @@ from stresslens.operators.derive import any_of, burden_ratio, safe_ratio
 from stresslens.plans.cleaning import ADULT_FLAG_RULES, EDUCATION_GROUPS, HOUSEHOLD_FLAG_RULES, education_group
 from stresslens.plans.cohort import LABEL_COLUMNS, employees
 from stresslens.plans.features import PART_TIME, TEMPORARY
-from stresslens.plans.outputs import dataset_path, write_and_reload
+from stresslens.plans.outputs import dataset_path, source_mark, write_and_reload, write_once
 from stresslens.plans.profiling import contract_class
 from stresslens.operators.sampling import stratified_group_split
 from stresslens.sources.tables import read_table
@@ -227,9 +227,22 @@ def build_analytic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(analytic_rows(spark, data_dir), dataset_path(spark, data_dir, "analytic_employees"))
 
 
+SURVEY_TABLES = ("household_register", "household_detail", "person_register", "adult_detail", "codebook")
+
+
+def stored_analytic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analytic rows as a table, built once for the present raw files.
+
+    Splits, folds and model fits read their rows several times; from here that
+    costs a scan instead of all joins and cleaning rules.
+    """
+    path = dataset_path(spark, data_dir, "analytic_rows", source_mark(spark, data_dir, SURVEY_TABLES))
+    return write_once(spark, path, lambda: analytic_rows(spark, data_dir))
+
+
 def analytic_with_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Analytic rows with the household-grouped train/test split."""
-    return stratified_group_split(analytic_rows(spark, data_dir), "household_id", "label", 0.2, seed=seed)
+    return stratified_group_split(stored_analytic_rows(spark, data_dir), "household_id", "label", 0.2, seed=seed)
 
 
 def write_analytic_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -246,185 +246,3 @@ def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(src).alias("source"), F.col(col).alias("value"))
                       for (col, _), name, src in zip(exprs, fitted.feature_names, fitted.feature_sources)])
     return encoded.select("person_id", F.explode(pairs).alias("x")).select("person_id", "x.*")
-
-
-# ------------------------------------------------------------ cross-validation
-
-GRID = {"trees": (100, 200), "rate": (0.05, 0.1, 0.2), "depth": (3, 6), "min_leaf": (1, 20)}
-COMPARE_MODELS = ("logistic", "forest", "boosted", "boosted_alt")
-
-
-def fold_rows(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
-    """Training-side rows with a household-grouped, class-stratified fold."""
-    from stresslens.operators.sampling import stratified_group_folds
-
-    rows = analytic.analytic_with_split(spark, data_dir).where(F.col("split") == "train")
-    return stratified_group_folds(rows, "household_id", "label", k=k, seed=seed).cache()
-
-
-def cv_scores(rows: DataFrame, spec: models.FeatureSpec, learner: str, params: dict | None, k: int) -> list[dict]:
-    """Fit on k - 1 folds and score the held-out fold, k times; preprocessing
-    and class weights are fitted inside each fold."""
-    out = []
-    for fold in range(k):
-        train = with_balanced_weight(rows.where(F.col("fold") != fold))
-        test = rows.where(F.col("fold") == fold).withColumn(models.WEIGHT_COL, F.lit(1.0))
-        n_train = train.count()
-        model, _ = models.fit_pipeline(train, spec, learner_for(learner, n_train, params), n_rows=n_train)
-        scored = models.score(model, test).select("label", "score")
-        values = models.evaluate(scored, cut=THRESHOLD)
-        out.append({"fold": fold, "auc": values["roc_auc"], "f1": values["f1"]})
-    return out
-
-
-def _mean_std(values: list[float | None]) -> tuple[float | None, float | None]:
-    xs = [v for v in values if v is not None]
-    if not xs:
-        return None, None
-    m = sum(xs) / len(xs)
-    return m, (sum((x - m) ** 2 for x in xs) / len(xs)) ** 0.5
-
-
-def _run_parallel(tasks, parallelism: int):
-    """Run independent Spark fits from a few driver threads; Spark schedules
-    their jobs side by side on the cluster."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda t: t(), tasks))
-
-
-def selected_features(spark: SparkSession, data_dir: str) -> list[str]:
-    """Analytic features behind the ranked feature lists (raw names mapped)."""
-    from stresslens.plans.selection import rank_features
-
-    ranked = rank_features(spark, data_dir).orderBy("rank").collect()
-    names = []
-    for r in ranked:
-        feature = analytic.FEATURE_OF_RAW.get(r["variable"])
-        if feature and feature not in names:
-            names.append(feature)
-    for derived in ("income_per_unit", "housing_burden"):
-        if derived not in names:
-            names.append(derived)
-    return names
-
-
-def compare_models(spark: SparkSession, data_dir: str, k: int = 5, parallelism: int = 4) -> DataFrame:
-    """Cross-validated AUC and F1 of four learners on two feature sets."""
-    rows = fold_rows(spark, data_dir, k)
-    variants = {"selected": selected_features(spark, data_dir), "all": list(analytic.ALL_FEATURES)}
-    specs = {v: feature_spec(spark, data_dir, f) for v, f in variants.items()}
-    jobs = [(v, m) for v in variants for m in COMPARE_MODELS]
-    results = _run_parallel([lambda v=v, m=m: cv_scores(rows, specs[v], m, None, k) for v, m in jobs], parallelism)
-    out = []
-    for (v, m), scores in zip(jobs, results):
-        am, asd = _mean_std([s["auc"] for s in scores])
-        fm, fsd = _mean_std([s["f1"] for s in scores])
-        out.append((v, m, am, asd, fm, fsd))
-    df = spark.createDataFrame(out, "variant string, model string, auc_mean double, auc_std double, "
-                                    "f1_mean double, f1_std double")
-    order = [F.col("auc_mean").desc_nulls_last(), F.col("variant"), F.col("model")]
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-
-
-def grid_combinations() -> list[dict]:
-    return [{"trees": t, "rate": r, "depth": d, "min_leaf": m}
-            for t in GRID["trees"] for r in GRID["rate"] for d in GRID["depth"] for m in GRID["min_leaf"]]
-
-
-def grid_search(spark: SparkSession, data_dir: str, k: int = 5, parallelism: int = 4) -> DataFrame:
-    """Cross-validated grid over boosted-tree settings; the best by AUC and
-    the best by F1 (ties to the earlier setting) are refitted on the whole
-    training side and stored."""
-    rows = fold_rows(spark, data_dir, k)
-    spec = feature_spec(spark, data_dir)
-    combos = grid_combinations()
-    results = _run_parallel([lambda p=p: cv_scores(rows, spec, "boosted", p, k) for p in combos], parallelism)
-    table = []
-    for p, scores in zip(combos, results):
-        table.append((p, _mean_std([s["auc"] for s in scores])[0], _mean_std([s["f1"] for s in scores])[0]))
-
-    def best(i):
-        vals = [(-1.0 if t[i] is None else t[i]) for t in table]
-        return vals.index(max(vals))
-
-    best_auc, best_f1 = best(1), best(2)
-    train, _ = split_rows(spark, data_dir)
-    n_train = train.count()
-    for tag, idx in (("best_auc", best_auc), ("best_f1", best_f1)):
-        params = table[idx][0]
-        model, fitted = models.fit_pipeline(train, spec, learner_for("boosted", n_train, params), n_rows=n_train)
-        models.save_model(model, fitted, {"params": params, "selected_by": tag, "threshold": THRESHOLD,
-                                          "inputs": fitted.spec.inputs}, model_path(spark, data_dir, f"grid_{tag}"))
-    out = [(p["trees"], float(p["rate"]), p["depth"], p["min_leaf"], auc, f1, i == best_auc, i == best_f1)
-           for i, (p, auc, f1) in enumerate(table)]
-    return spark.createDataFrame(out, "trees int, rate double, depth int, min_leaf int, auc_mean double, "
-                                      "f1_mean double, best_auc boolean, best_f1 boolean")
-
-
-# Ranges of the random search: (kind, low, high); "log" samples log-uniformly.
-SEARCH_SPACE = {
-    "trees": ("int", 50, 300),
-    "rate": ("log", 0.01, 0.3),
-    "depth": ("int", 2, 8),
-    "min_leaf": ("int", 1, 50),
-    "subsample": ("uniform", 0.5, 1.0),
-    "feature_fraction": ("uniform", 0.3, 1.0),
-    "min_info_gain": ("log", 1e-6, 1e-2),
-    "max_bins": ("int", 16, 64),
-    "min_weight_fraction": ("uniform", 0.0, 0.05),
-}
-WARM_STARTS = (
-    dict(FINAL_PARAMS),
-    {"trees": 200, "rate": 0.05, "depth": 4, "min_leaf": 20},
-)
-
-
-def sample_settings(trials: int, seed: int = 42, space: dict | None = None,
-                    warm_starts=WARM_STARTS) -> list[dict]:
-    """The warm starts, then seeded random draws from the search space."""
-    import math
-    import random
-
-    rnd = random.Random(seed)
-    space = space or SEARCH_SPACE
-    out = [dict(w) for w in warm_starts][:trials]
-    while len(out) < trials:
-        p = {}
-        for name, (kind, lo, hi) in space.items():
-            if kind == "int":
-                p[name] = rnd.randint(lo, hi)
-            elif kind == "log":
-                p[name] = math.exp(rnd.uniform(math.log(lo), math.log(hi)))
-            else:
-                p[name] = rnd.uniform(lo, hi)
-        out.append(p)
-    return out
-
-
-def random_param_search(spark: SparkSession, data_dir: str, trials: int = 100, k: int = 5, seed: int = 42,
-                        parallelism: int = 2) -> DataFrame:
-    """Seeded random search of boosted-tree settings with two warm starts;
-    mean cross-validated AUC and F1 per trial, and whether the trial is on
-    the AUC-F1 Pareto front."""
-    rows = fold_rows(spark, data_dir, k)
-    spec = feature_spec(spark, data_dir)
-    settings = sample_settings(trials, seed)
-    results = _run_parallel([lambda p=p: cv_scores(rows, spec, "boosted", p, k) for p in settings], parallelism)
-    table = []
-    for i, (p, scores) in enumerate(zip(settings, results)):
-        auc = _mean_std([s["auc"] for s in scores])[0]
-        f1 = _mean_std([s["f1"] for s in scores])[0]
-        table.append((i, auc, f1, json.dumps(p, sort_keys=True)))
-    trials_df = spark.createDataFrame(table, "trial int, auc double, f1 double, params string")
-    front = models_pareto(trials_df)
-    return trials_df.join(front, "trial", "left").select(
-        "trial", "auc", "f1", F.coalesce(F.col("_front"), F.lit(False)).alias("pareto"), "params")
-
-
-def models_pareto(trials: DataFrame) -> DataFrame:
-    from stresslens.operators.metrics import pareto_front
-
-    return pareto_front(trials.select("trial", "auc", "f1"), "trial", "auc", "f1").select(
-        "trial", F.lit(True).alias("_front"))

@@ -11,6 +11,7 @@ forces a job to recompute from the raw files.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,17 @@ def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "stresslens", dataset, *parts])
 
 
+def source_mark(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+    """Name for the present contents of some raw tables: another one once their files change."""
+    facts = []
+    for table in tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        size = files.getContentSummary(path)
+        facts.append((table, size.getLength(), size.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return hashlib.sha1(repr(facts).encode()).hexdigest()[:12]
+
+
 def write_and_reload(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> DataFrame:
     """Overwrite ``path`` with ``df`` (a rerun replaces, never appends) and
     return the stored table."""
@@ -34,3 +46,15 @@ def write_and_reload(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+def write_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``; made and written first unless a complete one is there.
+
+    A table counts as complete once its writing job has ended, so work that was
+    stopped is done again and finished work is not.
+    """
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        return write_and_reload(make(), path)
+    return spark.read.parquet(path)

@@ -1,6 +1,8 @@
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from stresslens.operators import metrics
@@ -69,3 +71,30 @@ def test_auc_equals_mann_whitney_identity(spark):
     neg = [s for y, s in rows if y == 0]
     brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert abs(auc - brute) < 1e-12
+
+
+BY = ["model", "fold"]
+GROUPED = {
+    "roc_curve": lambda df, by: metrics.roc_curve(df, by=by),
+    "roc_auc": lambda df, by: metrics.roc_auc(df, by=by),
+    "pr_curve": lambda df, by: metrics.pr_curve(df, by=by),
+    "average_precision": lambda df, by: metrics.average_precision(df, by=by),
+    "confusion_counts": lambda df, by: metrics.confusion_counts(df, by=by),
+    "classification_report": lambda df, by: metrics.classification_report(metrics.confusion_counts(df, by=by), by=by),
+    "threshold_sweep": lambda df, by: metrics.threshold_sweep(df, [0.2, 0.5, 0.8], by=by),
+}
+
+
+@pytest.mark.parametrize("name", GROUPED)
+def test_each_group_gets_what_its_rows_alone_would(spark, name):
+    draw = random.Random(8)
+    rows = [(m, f, draw.randint(0, 1), draw.choice([None, *[i / 20 for i in range(21)]])) for m in "ab" for f in (0, 1) for _ in range(60)]
+    rows += [("c", 0, 0, 0.3), ("c", 0, 0, 0.6), ("c", 1, 1, 0.3), (None, 0, 1, 0.9), ("d", 0, 1, None)]
+    scored = spark.createDataFrame(rows, "model string, fold int, label int, score double")
+    found = {}
+    for r in GROUPED[name](scored, BY).collect():
+        found.setdefault(r[:2], []).append(tuple(r[2:]))
+    assert found.keys() == {(m, f) for m in "abc" for f in (0, 1)}
+    for (m, f), group in found.items():
+        alone = [tuple(r) for r in GROUPED[name](scored.where((F.col("model") == m) & (F.col("fold") == f)), []).collect()]
+        assert sorted(group, key=str) == sorted(alone, key=str)
