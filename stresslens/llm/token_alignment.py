@@ -37,7 +37,8 @@ _CUT = re.compile(rf"(?<=\S)(?= )|(?<={_LETTER})(?=[\n!-/:-@\[-`{{-~])|(?<=\S\n)
 #: Stretches that may be encoded side by side, as each begins at such a cut.
 _JOINED = re.compile(r" \S+")
 _SIDE_BY_SIDE = 2000
-_BLOCK = 24_000_000
+_AT_ONCE = 32
+_BLOCK = 12_000_000
 _ROWS = 1000
 
 
@@ -119,8 +120,11 @@ class Aligner:
 
     def _encode(self, texts: list[str]) -> Iterator[list[np.ndarray] | None]:
         """Ids and byte ends from both tokenizers for each text; none where their bytes differ from the text."""
-        spans = self.first.encode_batch(texts, add_special_tokens=False), self.second.encode(texts, return_type="proto", num_threads=1)
-        for text, a, b in zip(texts, *spans):
+        spans = (
+            span for start in range(0, len(texts), _AT_ONCE) for span in zip(
+                self.first.encode_batch(texts[start : start + _AT_ONCE], add_special_tokens=False),
+                self.second.encode(texts[start : start + _AT_ONCE], return_type="proto", num_threads=1)))
+        for text, (a, b) in zip(texts, spans):
             data = text.encode()
             pieces = np.array([(p.id, p.begin, p.end) for p in b.pieces], dtype=np.int64).reshape(-1, 3)
             ids = np.array(a.ids, dtype=np.int64)
