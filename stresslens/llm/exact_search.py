@@ -41,7 +41,7 @@ def _blocks(df: DataFrame, rows: int) -> DataFrame:
             made += 1
             part = sorted(held.pop(dim), key=lambda x: x[0])
             ids, vectors = np.array([i for i, _ in part], np.int64), np.array([v for _, v in part], np.int64)
-            return pd.DataFrame({"dim": [dim], "block": [int(ids[0]) * 31 + made], "ids": [ids.tobytes()], "vectors": [vectors.tobytes()]})
+            return pd.DataFrame({"dim": [dim], "block": [hash((int(ids[0]), made))], "ids": [ids.tobytes()], "vectors": [vectors.tobytes()]})
 
         for batch in batches:
             for key, vector in zip(batch["id"], batch["vector"]):

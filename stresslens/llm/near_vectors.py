@@ -120,10 +120,10 @@ def near_vector_links(
 
     Vectors link when their cosine is at least ``similarity``.  Equal vectors are
     compared once and counted as often as they occur.  Null, zero and non-finite
-    vectors link with nothing, nor do rows without an id.  Vectors of the
-    commonest length only are compared.  The forest is fitted on at most
-    ``sample_rows`` vectors and places all of them; leaves above ``leaf_rows``
-    are compared in blocks by several tasks.  Rows: ``id, n_links, component_id``,
+    vectors link with nothing, nor do rows without an id.  Vectors of different
+    lengths never link; each length has a forest of its own, fitted on at most
+    ``sample_rows`` vectors, that places all vectors of the length.  Leaves above
+    ``leaf_rows`` are compared in blocks by several tasks.  Rows: ``id, n_links, component_id``,
     one for each input row.
     """
     rows = vectors.select("id", "vector").withColumn(
@@ -135,22 +135,27 @@ def near_vector_links(
         rows.where("usable").groupBy("twin_1", "twin_2").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("vector").alias("vector")),
         "vectors",
     )
-    sizes = distinct.groupBy(F.size("vector").alias("dim")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "dim").first()
-    if sizes is None:
+    sizes = distinct.groupBy(F.size("vector").alias("dim")).agg(F.count("*").alias("n")).orderBy("dim").collect()
+    if not sizes:
         return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    sample = distinct.where(F.size("vector") == sizes["dim"]).orderBy(F.xxhash64("id")).limit(sample_rows).select("vector").toPandas()["vector"]
-    sample = np.array([np.asarray(v, dtype=np.float64) for v in sample])
-    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    depth = max(0, min(math.ceil(math.log2(sizes["n"] / leaf_rows)) + 1, int(math.log2(len(sample) / 16)) if len(sample) > 16 else 0)) if sizes["n"] > leaf_rows else 0
-    forest = vectors.sparkSession.sparkContext.broadcast(fit_forest(sample, trees if depth else 1, depth, similarity))
+    fitted, next_leaf = {}, 0
+    for dim, n in sizes:
+        sample = distinct.where(F.size("vector") == dim).orderBy(F.xxhash64("id")).limit(sample_rows if n > leaf_rows else 1).select("vector").toPandas()["vector"]
+        sample = np.array([np.asarray(v, dtype=np.float64) for v in sample])
+        sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+        depth = max(0, min(math.ceil(math.log2(n / leaf_rows)) + 1, int(math.log2(len(sample) / 16)) if len(sample) > 16 else 0)) if n > leaf_rows else 0
+        forest = fit_forest(sample, trees if depth else 1, depth, similarity)
+        fitted[dim] = [(tree, next_leaf + i * 2**depth) for i, tree in enumerate(forest)]
+        next_leaf += len(forest) * 2**depth
+    forests = vectors.sparkSession.sparkContext.broadcast(fitted)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for dim, batch in ((dim, part) for whole in batches for dim, part in whole.groupby(whole["vector"].map(len))):
             unit = np.array([np.asarray(v, dtype=np.float64) for v in batch["vector"]]).reshape(len(batch), -1)
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            where = [tree.leaves(unit) for tree in forest.value]
-            numbers = np.concatenate([row for row, _ in where])
-            leaves = np.concatenate([leaf + i * 2**depth for i, (_, leaf) in enumerate(where)])
+            where = [(*tree.leaves(unit), first) for tree, first in forests.value[dim]]
+            numbers = np.concatenate([row for row, _, _ in where])
+            leaves = np.concatenate([leaf + first for _, leaf, first in where])
             order = np.argsort(numbers, kind="stable")
             cuts = np.searchsorted(numbers[order], np.arange(1, len(batch)))
             yield pd.DataFrame(
@@ -158,7 +163,7 @@ def near_vector_links(
             )
 
     placed = stored(
-        distinct.where(F.size("vector") == sizes["dim"]).mapInPandas(place, "id long, copies long, unit binary, leaves array<long>"), "placed"
+        distinct.select("id", "copies", "vector").mapInPandas(place, "id long, copies long, unit binary, leaves array<long>"), "placed"
     )
     member = placed.withColumn("leaf", F.explode("leaves"))
     blocks = member.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * leaf_rows)).alias("blocks"))

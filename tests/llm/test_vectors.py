@@ -34,6 +34,25 @@ def test_links_match_all_pairs(spark):
         assert found == {i: (len(links[i]), group[i]) for i in vectors}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    pick = np.random.default_rng(4)
+    rows = []
+    for size, n in ((6, 150), (9, 400), (2, 3)):
+        centres = pick.normal(size=(n, size))
+        rows += [v.tolist() for c in centres for v in (c, c * 1.5 + pick.normal(scale=0.01, size=size))]
+    unit = [np.array(v) / np.linalg.norm(v) for v in rows]
+    want = {i: sum(len(v) == len(w) and i != j and v @ w >= 0.95 for j, w in enumerate(unit)) for i, v in enumerate(unit)}
+    table = spark.createDataFrame(list(enumerate(rows)), "id long, vector array<double>")
+    assert {r["id"]: r["n_links"] for r in near_vector_links(table, trees=12, leaf_rows=100).collect()} == want
+
+
+def test_very_large_ids_are_searched(spark):
+    top = 2**62
+    table = spark.createDataFrame([(top + i, [i, 1]) for i in range(40)], "id long, vector array<long>")
+    rows = top_k(table.where(f"id = {top}"), table, 2, vector_rows=8).collect()
+    assert sorted(tuple(r) for r in rows) == [(top, 1, top + 1, 1), (top, 2, top + 2, 1)]
+
+
 def test_top_lists_match_all_scores(spark):
     vectors = sample_vectors()
     table = spark.createDataFrame(list(vectors.items()), "id long, vector array<double>")
