@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +22,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SAFE_CUT = re.compile(r"(?<=[A-Za-z])(?=[ \n\t0-9.,;:!?])")
 _PIECE = 200_000
 
+#: White space too long for the split pattern, whose search would exhaust the stack.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 @lru_cache(maxsize=4)
 def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
@@ -40,6 +44,21 @@ def text_pieces(text: str, limit: int = _PIECE) -> list[str]:
     return [*pieces, text[start:]]
 
 
+def encode_text(encoder: tiktoken.Encoding, text: str) -> Iterator[list[int]]:
+    """Token ids of a whole text, part by part.
+
+    The split pattern takes a run of white space as one match, but for its last
+    character if text follows.  Very long runs are therefore encoded apart.
+    """
+    start = 0
+    for space in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+        end = space.end() - (space.end() < len(text))
+        yield from map(encoder.encode_ordinary, text_pieces(text[start : space.start()]))
+        yield encoder._encode_single_piece(text[space.start() : end])
+        start = end
+    yield from map(encoder.encode_ordinary, text_pieces(text[start:]))
+
+
 def encode_column(text: str, ranks_file: str, spark: SparkSession, pattern: str = SPLIT_PATTERN):
     """Column of token ids of the text column ``text``.
 
@@ -55,8 +74,8 @@ def encode_column(text: str, ranks_file: str, spark: SparkSession, pattern: str
         ids, ends = [], [0]
         for value in texts:
             n = 0
-            for piece in text_pieces(value.as_py() or ""):
-                ids.append(np.array(encoder.encode_ordinary(piece), dtype=np.int32))
+            for part in encode_text(encoder, value.as_py() or ""):
+                ids.append(np.array(part, dtype=np.int32))
                 n += len(ids[-1])
             ends.append(ends[-1] + n)
         flat = np.concatenate(ids) if ids else np.empty(0, dtype=np.int32)
