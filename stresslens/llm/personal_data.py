@@ -75,12 +75,14 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-# Candidate tokens: pieces between white space that hold a digit or an @.
+# Candidate tokens: pieces of plain ASCII that hold a digit or an @.  White space, other
+# scripts, and quotes, brackets and separators as in JSON or CSV lines end a piece.
 
 _ANCHOR = re.compile(r"[0-9@]")
-_GAP = re.compile(r"\s")
+_GAP = re.compile(r"""[^!-~]|["<>,;\[\]{}|\\]""")
 _LONGEST = 6
 _WIDEST = 60
+_EXCERPTS = 10
 
 
 def candidate_runs(text: str) -> list[list[tuple[int, int]]]:
@@ -91,11 +93,13 @@ def candidate_runs(text: str) -> list[list[tuple[int, int]]]:
     runs: list[list[tuple[int, int]]] = []
     end, anchor = 0, _ANCHOR.search(text)
     while anchor:
-        start = max(text.rfind(c, end, anchor.start()) for c in " \n\t\r") + 1 or end
+        start = anchor.start()
+        while start > end and not _GAP.match(text[start - 1]):
+            start -= 1
         gap = _GAP.search(text, anchor.end())
         stop = gap.start() if gap else len(text)
         if stop - start <= _WIDEST:
-            if runs and runs[-1][-1][1] + 1 == start:
+            if runs and runs[-1][-1][1] + 1 == start and text[start - 1].isspace():
                 runs[-1].append((start, stop))
             else:
                 runs.append([(start, stop)])
@@ -242,8 +246,21 @@ def fit_span_field(texts: list[str], rounds: int = 6, most_runs: int = 1500) ->
 
 
 def learn_span_field(docs: DataFrame, text: str = "text", key: str = "doc_id", sampled_rows: int = 20_000) -> SpanField:
-    """Fit on those of about ``sampled_rows`` texts that hold a digit or an @."""
-    rows = hash_sample(docs, key, sampled_rows).where(F.col(text).rlike("[0-9@]")).select(text)
+    """Fit on those of about ``sampled_rows`` texts that hold a digit or an @.
+
+    Only short excerpts around the first such places leave the tasks.
+    """
+
+    @F.arrow_udf("array<string>")
+    def excerpts(texts: pa.Array) -> pa.Array:
+        found = []
+        for value in texts:
+            whole = value.as_py()
+            runs = [run for run in candidate_runs(whole) if len(run) <= 4 * _LONGEST][:_EXCERPTS]
+            found.append([whole[max(0, run[0][0] - _WIDEST) : run[-1][1]] for run in runs])
+        return pa.array(found, pa.list_(pa.string()))
+
+    rows = hash_sample(docs, key, sampled_rows).where(F.col(text).rlike("[0-9@]")).select(F.explode(excerpts(F.col(text))))
     return fit_span_field(sorted(r[0] for r in rows.collect()))
 
 

@@ -4,11 +4,11 @@ import re
 
 import numpy as np
 
-from stresslens.llm.byte_pairs import decode_documents, encode_documents, multilingual_ranks, text_pieces
+from stresslens.llm.byte_pairs import SPLIT_PATTERN, _encoding, decode_documents, encode_documents, multilingual_ranks, text_pieces
 from stresslens.llm.licenses import identify, scan_licenses
 from stresslens.llm.mixing import fill_targets, shard_slots
 from stresslens.llm.passages import repeated_passages
-from stresslens.llm.personal_data import base_spans
+from stresslens.llm.personal_data import base_spans, find_spans, fit_span_field
 from stresslens.llm.quality import fit_grade_model
 from stresslens.llm.shingle_join import jaccard_components
 from stresslens.llm.toxicity import fit_sentence_model, score_text
@@ -23,6 +23,26 @@ def test_tokens_decode_to_the_same_bytes(spark):
     assert len(text_pieces(texts[3])) > 1
 
 
+def test_very_long_white_space_is_encoded(spark):
+    texts = ["a" + "\n" * 2_000_000, " " * 1_500_000 + "b", "\n" * 30_000 + " word " + "\t" * 12_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    ranks = multilingual_ranks()
+    rows = decode_documents(encode_documents(docs, ranks), ranks).collect()
+    assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in rows} == dict(enumerate(texts))
+    with open(ranks, "rb") as f:
+        encoder = _encoding(f.read(), SPLIT_PATTERN)
+    assert rows and {r["doc_id"]: r["tokens"] for r in rows}[2] == encoder.encode_ordinary(texts[2])
+
+
+def test_loosely_written_numbers_are_found_in_unspaced_lines():
+    # Made-up contact data for the test.
+    known = [f"call +1 (353) 555-08{i} or a{i}@mail.example.com, room {i}" for i in range(10, 99)]
+    field = fit_span_field(known)
+    line = '{"id":17,"tags":["first","second","third","fourth"],"phone":"(555) 555-0185","note":"none of the other values is a number to call"}'
+    for text in ("Call (555) 555-0185 now", line, "Call\u00a0(555)\u00a0555-0185\u00a0now", "電話(555) 555-0185まで"):
+        assert [text[s:e].replace("\u00a0", " ") for s, e, _ in find_spans(text, field)[1]] == ["(555) 555-0185"]
+
+
 def test_base_spans_match_plain_patterns():
     # Made-up contact data for the test.
     text = "a.b@mail.example.com 4111 1111 1111 1111 call +1 (353) 555-0885 or 1.2.3.4 or 1.2.3.400 or 4111111111111112"
