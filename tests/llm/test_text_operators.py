@@ -130,6 +130,20 @@ def test_passages_with_changed_words_are_found(spark):
     assert len(found) >= 95
 
 
+def test_changed_passage_is_found_though_its_parts_are_common(spark):
+    shared = [f"s{i}" for i in range(60)]
+    changed = [f"c{i}" if i % 12 == 6 else w for i, w in enumerate(shared)]
+    own = lambda i, n=40: [f"d{i}w{k}" for k in range(n)]
+    texts = {5: own(5) + shared, 7: changed + own(7)}
+    # Each unchanged stretch also stands in a document before and in one after both.
+    for n, start in enumerate(range(7, 60, 12)):
+        for i in (n - 5, n + 10):
+            texts[i] = own(i + 100) + shared[start : start + 11] + own(i + 200)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    found = repeated_passages(docs, "doc_id", "text").collect()
+    assert [(r["doc_id"], r["other_id"]) for r in found] == [(7, 5)]
+
+
 def test_passage_of_common_parts_is_found(spark):
     one, two = (" ".join(f"{c}{i}" for i in range(30)) for c in "xy")
     own = lambda i: " ".join(f"d{i}w{k}" for k in range(40))
