@@ -38,7 +38,7 @@ _CUT = re.compile(rf"(?<=\S)(?= )|(?<={_LETTER})(?=[\n!-/:-@\[-`{{-~])|(?<=\S\n)
 _JOINED = re.compile(r" \S+")
 _SIDE_BY_SIDE = 2000
 _AT_ONCE = 32
-_BLOCK = 12_000_000
+_BLOCK = 20_000_000
 _ROWS = 1000
 
 
