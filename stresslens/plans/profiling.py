@@ -8,7 +8,7 @@ aggregation.  Segment statistics unpivot the coded answers so every
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -560,12 +560,18 @@ def contract_class(c="PL141"):
     return regroup(clean_code(c), CONTRACT_CLASSES)
 
 
+def schedule_code() -> Column:
+    """1 (full time) or 2 (part time); any other code is missing."""
+    code = clean_code("PL145")
+    return F.when(code.isin("1", "2"), code)
+
+
 def salary_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort salaries with their (occupation group, schedule, contract) keys."""
     emp = employees(spark, data_dir, adult_columns=["PL051A", "PL145", "PL141", "PY010N"])
     return emp.select(
         (F.floor(plain_decimal("PL051A") / 10) * 10).cast("int").alias("occ_group"),
-        clean_code("PL145").alias("schedule"),
+        schedule_code().alias("schedule"),
         contract_class().alias("contract"),
         plain_decimal("PY010N").alias("salary"),
     ).where(F.col("salary").isNotNull())
@@ -597,7 +603,8 @@ def salary_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SALARY_SQL = EMPLOYEES + f"""
-, s AS (SELECT CAST(floor({dec('PL051A')} / 10) * 10 AS INT) AS occ_group, {code('PL145')} AS schedule,
+, s AS (SELECT CAST(floor({dec('PL051A')} / 10) * 10 AS INT) AS occ_group, 
+    CASE WHEN {code('PL145')} IN ('1', '2') THEN {code('PL145')} END AS schedule,
     CASE WHEN {code('PL141')} IN ('11', '12') THEN 'temporary' WHEN {code('PL141')} IN ('21', '22') THEN 'permanent' END
       AS contract, {dec('PY010N')} AS salary FROM emp WHERE {dec('PY010N')} IS NOT NULL)
 """

@@ -57,3 +57,9 @@ def test_approx_column_profile_close_to_exact(spark, data_root):
     for name, row in exact.items():
         d = row["distinct"]
         assert abs(approx[name]["approx_distinct"] - d) <= max(1, 0.05 * d), name
+
+
+def test_unknown_schedules_form_no_group(spark):
+    codes = ["1", " 2.0 ", "9", "", None]
+    rows = spark.createDataFrame([(c,) for c in codes], "PL145 string").select(profiling.schedule_code()).collect()
+    assert [r[0] for r in rows] == ["1", "2", None, None, None]
