@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stresslens.operators.ranks import prefix_sums
+from stresslens.operators.ranks import global_positions, prefix_maxima, prefix_sums
 
 
 def score_counts(scored: DataFrame, label: str = "label", score: str = "score", by: Sequence[str] = ()) -> DataFrame:
@@ -196,14 +196,15 @@ def pareto_front(candidates: DataFrame, key: str, first: str, second: str) -> Da
     """Candidates no other candidate dominates on (first, second).
 
     Dominated: another is at least as good on both and strictly better on
-    one.  Ordered by ``second`` descending, then ``key``.  A left-anti
-    self-join over the candidate table (bounded: one row per candidate).
+    one.  So a candidate stays when its ``first`` is the best at its ``second``
+    and above the best at every larger ``second``, a running maximum over the
+    distinct values.  Equal candidates all stay; those without both values are
+    left out.  Ranked by ``second`` descending, then ``key``.
     """
-    a, b = candidates.alias("a"), candidates.alias("b")
-    dom = (
-        (F.col(f"b.{first}") >= F.col(f"a.{first}")) & (F.col(f"b.{second}") >= F.col(f"a.{second}"))
-        & ((F.col(f"b.{first}") > F.col(f"a.{first}")) | (F.col(f"b.{second}") > F.col(f"a.{second}")))
-    )
-    kept = a.join(b, dom, "left_anti")
-    order = [F.col(second).desc(), F.col(key).asc()]
-    return kept.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    whole = candidates.where(F.col(first).isNotNull() & F.col(second).isNotNull()).withColumn("_down", -F.col(second))
+    best = whole.groupBy("_down").agg(F.max(first).alias("_best"))
+    front = prefix_maxima(best, [], "_down", ["_best"]).where(
+        F.col("_best_before").isNull() | (F.col("_best") > F.col("_best_before")))
+    kept = whole.join(front.select("_down", F.col("_best").alias(first)), ["_down", first]).select(*candidates.columns)
+    ranked = global_positions(kept, [-F.col(second), F.col(key)], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))

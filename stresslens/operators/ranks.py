@@ -1,4 +1,4 @@
-"""Distributed running totals, midranks, positions and quantiles.
+"""Distributed running totals and maxima, midranks, positions and quantiles.
 
 A window ordered over a whole group (or over the whole table) runs in one
 task.  ``prefix_sums`` instead splits each group into contiguous ranges of
@@ -13,7 +13,7 @@ again (or a task repeated after a lost executor) agrees with the others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,6 +61,27 @@ def prefix_sums(
     Limits and offsets are broadcast.  Both hold one entry per ``per_range``
     values of ``df``; groups without a limit have neither.
     """
+    def add(before: Column, local: Column) -> Column:
+        return F.coalesce(before, F.lit(0)) + F.coalesce(local, F.lit(0))
+
+    return _running(df, group_cols, order_col, value_cols, per_range, suffix, F.sum, add)
+
+
+def prefix_maxima(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_cols: Sequence[str],
+    per_range: int = VALUES_PER_RANGE,
+    suffix: str = "_before",
+) -> DataFrame:
+    """Like ``prefix_sums`` with the largest value instead of the sum; null for the first row of a group."""
+    return _running(df, group_cols, order_col, value_cols, per_range, suffix, F.max, F.greatest)
+
+
+def _running(df: DataFrame, group_cols: Sequence[str], order_col: str, value_cols: Sequence[str], per_range: int, suffix: str,
+             total: Callable[[str], Column], merge: Callable[[Column, Column], Column]) -> DataFrame:
+    """``total`` of the rows before each row, merged from earlier ranges and the row's own."""
     groups = list(group_cols) or ["_g"]
     base = df if group_cols else df.withColumn("_g", F.lit(0))
     limits = _range_limits(base, groups, order_col, per_range)
@@ -69,15 +90,15 @@ def prefix_sums(
         return base.join(F.broadcast(limits), groups, how).withColumn("_range", _range_number(F.col(order_col)))
 
     # A group without limits is one range and needs no offset.
-    totals = in_ranges("inner").groupBy(*groups, "_range").agg(*[F.sum(v).alias(v) for v in value_cols])
+    totals = in_ranges("inner").groupBy(*groups, "_range").agg(*[total(v).alias(v) for v in value_cols])
     earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_range", *[F.sum(v).over(earlier).alias(f"_o_{v}") for v in value_cols])
+    offsets = totals.select(*groups, "_range", *[total(v).over(earlier).alias(f"_o_{v}") for v in value_cols])
     smaller = Window.partitionBy(*groups, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = in_ranges("left").select(
-        *base.columns, "_range", *[F.sum(v).over(smaller).alias(f"_l_{v}") for v in value_cols])
+        *base.columns, "_range", *[total(v).over(smaller).alias(f"_l_{v}") for v in value_cols])
     joined = local.join(F.broadcast(offsets.where("_range > 0")), [*groups, "_range"], "left")
     return joined.select(*df.columns, *[
-        (F.coalesce(f"_o_{v}", F.lit(0)) + F.coalesce(f"_l_{v}", F.lit(0))).alias(f"{v}{suffix}") for v in value_cols])
+        merge(F.col(f"_o_{v}"), F.col(f"_l_{v}")).alias(f"{v}{suffix}") for v in value_cols])
 
 
 def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str, label_col: str | None = None) -> DataFrame:

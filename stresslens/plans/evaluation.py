@@ -15,6 +15,7 @@ from stresslens.functions.codes import plain_decimal
 from stresslens.operators import metrics
 from stresslens.operators.derive import burden_ratio, risk_band, score_shown
 from stresslens.plans.cohort import LABEL_COLUMNS, with_stress_label
+from stresslens.plans.outputs import dataset_path, write_and_reload
 from stresslens.plans.sqltext import HOUSEHOLD_LABEL_CTE, dec, with_ctes
 from stresslens.sources.tables import read_table
 
@@ -169,6 +170,7 @@ def pareto_front(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.lit(0.0)).alias("precision"),
         F.try_divide(F.col("tp").cast("double"), F.when(F.col("P") != 0, F.col("P"))).alias("recall"),
     )
+    cand = write_and_reload(cand, dataset_path(spark, data_dir, "pareto_candidates"))
     return metrics.pareto_front(cand, "cut", "precision", "recall").select("cut", "precision", "recall", "rank")
 
 

@@ -42,10 +42,18 @@ def write_and_reload(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
     """Overwrite ``path`` with ``df`` (a rerun replaces, never appends) and
     return the stored table."""
     writer = df.write.mode("overwrite").format(fmt)
+    reader = df.sparkSession.read.format(fmt)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Without rows there is no file that could tell the columns.
+        writer, reader = writer.partitionBy(*partition_by), reader.schema(df.schema)
     writer.save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    return reader.load(path)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the job that wrote the table at ``path`` has ended."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
 
 
 def write_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
@@ -54,7 +62,6 @@ def write_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) ->
     A table counts as complete once its writing job has ended, so work that was
     stopped is done again and finished work is not.
     """
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+    if not is_complete(spark, path):
         return write_and_reload(make(), path)
     return spark.read.parquet(path)

@@ -98,3 +98,12 @@ def test_each_group_gets_what_its_rows_alone_would(spark, name):
     for (m, f), group in found.items():
         alone = [tuple(r) for r in GROUPED[name](scored.where((F.col("model") == m) & (F.col("fold") == f)), []).collect()]
         assert sorted(group, key=str) == sorted(alone, key=str)
+
+
+def test_pareto_front_equals_comparing_all_pairs(spark):
+    pick = random.Random(4)
+    rows = [(i, pick.randint(0, 12) / 4, pick.randint(0, 12) / 4) for i in range(150)] + [(200, None, 9.0), (201, 9.0, None)]
+    whole = [r for r in rows if None not in r]
+    free = [r for r in whole if not any(o[1] >= r[1] and o[2] >= r[2] and o[1:] != r[1:] for o in whole)]
+    found = metrics.pareto_front(spark.createDataFrame(rows, "id int, a double, b double"), "id", "a", "b").orderBy("rank").collect()
+    assert [(r["id"], r["rank"]) for r in found] == [(r[0], n + 1) for n, r in enumerate(sorted(free, key=lambda r: (-r[2], r[0])))]

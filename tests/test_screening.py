@@ -1,12 +1,14 @@
 import math
 import os
+import random
 
 import duckdb
+import pandas as pd
 import pytest
 
 from oracle import assert_matches
 from stresslens.functions.distributions import chi2_sf_sql, erfc_sql, normal_two_sided_p_sql
-from stresslens.operators.ranks import midranks, prefix_sums, value_counts
+from stresslens.operators.ranks import midranks, prefix_maxima, prefix_sums, value_counts
 from stresslens.plans import screening
 
 def _one(sql):
@@ -108,3 +110,26 @@ def test_midranks_with_ties_and_nulls(spark):
 def test_normal_p_is_capped_at_one():
     p = _one(f"SELECT {normal_two_sided_p_sql('z')} FROM (SELECT -0.3::DOUBLE z)")
     assert p == 1.0
+
+
+def test_rank_correlations_equal_pandas_with_common_and_constant_values(spark, tmp_path):
+    pick = random.Random(8)
+    rows = [(float(i % 300) if i % 3 else 0.0, None if i % 11 == 0 else float(pick.randint(0, 400)) if i % 2 else 7.0, 5.0) for i in range(900)]
+    frame = pd.DataFrame(rows, columns=["u", "v", "w"])
+    for swap in ({}, {"u": "v", "v": "u"}):  # either side may hold the common value
+        data = frame.rename(columns=swap)
+        table = spark.createDataFrame([tuple(None if pd.isna(x) else x for x in r) for r in data[["u", "v", "w"]].itertuples(index=False)], "u double, v double, w double")
+        found = {(r["a"], r["b"]): (r["n"], r["rho"]) for r in screening.correlation_matrix(table, ["u", "v", "w"], str(tmp_path / "counts")).collect()}
+        both = data[["u", "v"]].dropna()
+        assert found["u", "v"][0] == len(both)
+        assert abs(found["u", "v"][1] - both.rank().corr().iloc[0, 1]) < 1e-9
+        assert found["u", "w"][1] is None and found["v", "w"][1] is None
+
+
+def test_prefix_maxima_match_brute_force_across_ranges(spark):
+    pick = random.Random(9)
+    rows = [(g, v, pick.randint(0, 1000)) for g in "ab" for v in range(200)]
+    found = prefix_maxima(spark.createDataFrame(rows, "g string, v int, w int"), ["g"], "v", ["w"], per_range=16).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        assert r["w_before"] == max((w for g, v, w in rows if g == r["g"] and v < r["v"]), default=None)
