@@ -1,10 +1,10 @@
 """License notices in documents, found by conditional compression.
 
-A notice compresses far better when the right template is at hand.  Around each
-signal word the templates whose words occur there are compared word by word,
-because one word or number can make it another license; the stretch that agrees
-is then compressed alone and with the template as a raw zstandard dictionary.
-Line breaks and comment signs do not count.
+A notice compresses far better when the right template is at hand.  The text
+around each signal word is compressed with every template that may occur there
+as a raw zstandard dictionary.  The templates are then compared word by word,
+the one that saves most bytes first, because one word or number can make it
+another license.  Line breaks and comment signs do not count.
 """
 
 from __future__ import annotations
@@ -38,7 +38,19 @@ _GNU = (
     ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
     ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
 )
-_GNU_HEADER = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, "
+_GNU_HEADER = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation, "
+
+#: Licenses that people name by identifier, alone or behind a tag.
+_TAGGED = (*_WHOLE, "AGPL-3.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0", "EPL-2.0", "Unlicense", "Zlib")
+_TAGS = ("SPDX-License-Identifier: {}", "License: {}")
+_CREATIVE_COMMONS = (
+    ("CC-BY-4.0", "Attribution"),
+    ("CC-BY-SA-4.0", "Attribution-ShareAlike"),
+    ("CC-BY-NC-4.0", "Attribution-NonCommercial"),
+    ("CC-BY-ND-4.0", "Attribution-NoDerivatives"),
+    ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike"),
+    ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives"),
+)
 
 #: Customary wording of common license notices: (SPDX identifier, text).
 NOTICES = (
@@ -50,12 +62,16 @@ NOTICES = (
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This work is subject to the terms of the Mozilla Public License, version 2.0."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following license conditions are met"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    *((name, f"{lead}Creative Commons {kind} 4.0 International License.") for name, kind in _CREATIVE_COMMONS for lead in ("Licensed under a ", "")),
     ("CC0-1.0", "Dedicated to the public domain under the CC0 1.0 license."),
     (
         "Apache-2.0",
@@ -70,18 +86,25 @@ NOTICES = (
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
         If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ),
-    *((name, _GNU_HEADER.format(kind) + f"either version {number} of the License, or (at your option) any later version.") for name, kind, number, _ in _GNU),
-    *((name, _GNU_HEADER.format(kind) + f"version {number}.") for name, kind, number, _ in _GNU),
+    *(
+        (name, _GNU_HEADER.format(thing, kind) + versions.format(number))
+        for versions in ("either version {} of the License, or (at your option) any later version.", "version {}.")
+        for thing in ("program", "library")
+        for name, kind, number, _ in _GNU
+    ),
     *((name, f"GNU {kind} Public License Version {number}, {date}") for name, kind, number, date in _GNU),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     *((name, text) for name in _WHOLE for text in _whole_texts(name)),
+    *((name, tag.format(name)) for name in _TAGGED for tag in _TAGS),
+    *((name, tag.format(name + end)) for name, *_ in _GNU for tag in _TAGS for end in ("-only", "-or-later")),
 )
 
 #: Words that every notice may lack or change without becoming another license.
 FREE_WORDS = frozenset("a all and are at by-law file in is it its of or released licensed license licence subject terms the this to under version with work".split())
 
-_SIGNAL = re.compile(r"licen[cs]|permission is hereby granted|redistribution and use")
+_SIGNAL = re.compile(r"licen[cs]|is hereby granted|redistribution and use")
 _WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+_TAG_SIGN = re.compile(r"""[\s"'`*]*[:=][\s"'`*]*""")
 _WHOLE_TEXT = 100
 
 
@@ -89,11 +112,13 @@ class _Template:
     """A notice's words, the telling ones among them, and how many of these may be missing.
 
     A short notice must hold every telling word.  Whole license texts differ in
-    names and addresses, so a few words in a hundred may, 20 at most.
+    names and addresses, so a few words in a hundred may, 20 at most.  A tag must
+    be followed by its identifier, with a colon or an equals sign between them.
     """
 
     def __init__(self, name: str, text: str) -> None:
         self.name, self.words = name, _WORD.findall(text.lower())
+        self.tagged = len(self.words) == 2
         self.telling = Counter(w for w in self.words if w not in FREE_WORDS)
         self.spare = min(len(self.words) // 25, 20) if len(self.words) >= _WHOLE_TEXT else 0
         self.reach = len(self.words) + len(self.words) // 2 + 1
@@ -136,9 +161,9 @@ def _templates(notices: tuple) -> list[_Template]:
 def find_notices(lowered: str, notices: tuple = NOTICES) -> list[dict]:
     """All notices whose wording a lower-case text repeats, in order; none overlap.
 
-    Around each signal word every template is tried that can occur there and saves
-    bytes.  The one with most words in common, less those missing and added, wins;
-    the text before and after it is searched again.
+    Around each signal word every template is tried that can occur there, the one
+    that saves most bytes first.  The first whose wording agrees wins; the text
+    before and after it is searched again.
     """
     signals = [m.start() for m in _SIGNAL.finditer(lowered)]
     if not signals:
@@ -151,29 +176,34 @@ def find_notices(lowered: str, notices: tuple = NOTICES) -> list[dict]:
     possible = [t for t in _templates(notices) if t.may_occur(counts)]
     plain = zstandard.ZstdCompressor(level=3)
 
+    def stretch(first: int, last: int) -> bytes:
+        return lowered[places[first][0] : places[last - 1][1]].encode()
+
     def best_at(mark: int, low: int, high: int) -> tuple | None:
-        best = None
-        for template in possible:
-            start, end = max(low, mark - template.reach), min(high, mark + template.reach)
-            near = words[start:end]
-            if not template.may_occur(Counter(near)) or not (match := template.match(near)):
+        around = lambda reach: (max(low, mark - reach), min(high, mark + reach))
+        near = [t for t in possible if t.may_occur(Counter(words[slice(*around(t.reach))]))]
+        if not near:
+            return None
+        # One block for all templates: the smallest result is the largest reduction.
+        block = stretch(*around(max(t.reach for t in near)))
+        for template in sorted(near, key=lambda t: (len(t.compressor.compress(block)), -len(t.words))):
+            start, end = around(template.reach)
+            if not (match := template.match(words[start:end])):
                 continue
             first, last, missing, added = match
-            rank = len(template.words) - 2 * len(missing) - len(added)
-            if best and rank <= best[0]:
+            if template.tagged and (missing or added or not _TAG_SIGN.fullmatch(lowered[places[start + first][1] : places[start + last - 1][0]])):
                 continue
-            data = lowered[places[start + first][0] : places[start + last - 1][1]].encode()
+            data = stretch(start + first, start + last)
             saved = len(plain.compress(data)) - len(template.compressor.compress(data))
-            if saved > 0:
-                best = (rank, start + first, start + last, {"license": template.name, "saved_bytes": saved, "missing": missing, "added": added})
-        return best
+            return start + first, start + last, {"license": template.name, "saved_bytes": saved, "missing": missing, "added": added}
+        return None
 
     found, ahead = [], [(0, len(words))] if possible else []
     while ahead:
         low, high = ahead.pop()
         for mark in marks[bisect_left(marks, low) : bisect_left(marks, high)]:
             if best := best_at(mark, low, high):
-                _, first, last, notice = best
+                first, last, notice = best
                 found.append({**notice, "start": places[first][0], "end": places[last - 1][1]})
                 ahead += [(low, first), (last, high)]
                 break
@@ -203,11 +233,14 @@ def license_column(text: str, notices: tuple = NOTICES):
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", licenses: str = "licenses") -> DataFrame:
-    """``docs`` with the array of :func:`license_column`; a column already named so is replaced."""
+    """``docs`` with the array of :func:`license_column`; a column already named so is replaced.
+
+    Every row is kept, repeated ones too; an empty table stays empty.
+    """
     return docs.withColumn(licenses, license_column(text))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per license notice in any document."""
+    """One row per license notice in any document; equal documents have equal rows, and no documents give none."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return scan_licenses(docs).select("doc_id", F.explode("licenses").alias("notice")).select("doc_id", "notice.*")

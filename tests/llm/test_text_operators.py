@@ -3,9 +3,10 @@
 import re
 
 import numpy as np
+import pytest
 
 from stresslens.llm.byte_pairs import SPLIT_PATTERN, _encoding, decode_documents, encode_documents, multilingual_ranks, text_pieces
-from stresslens.llm.licenses import identify, scan_licenses
+from stresslens.llm.licenses import NOTICES, find_notices, identify, scan_licenses
 from stresslens.llm.mixing import fill_targets, shard_slots
 from stresslens.llm.passages import repeated_passages
 from stresslens.llm.personal_data import base_spans, find_spans, fit_span_field
@@ -115,6 +116,44 @@ def test_every_notice_on_a_line_is_found(spark):
     assert [n["license"] for n in scan_licenses(docs).first()["licenses"]] == ["Apache-2.0", "MIT", "CC-BY-4.0", "BSD-3-Clause"]
 
 
+LESSER_HEADER = """/* This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version. */"""
+
+
+@pytest.mark.parametrize("text, license", [
+    ("# SPDX-License-Identifier: MIT", "MIT"),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+    ("License: MIT", "MIT"),
+    ('{"name": "x", "license": "Apache-2.0"}', "Apache-2.0"),
+    ("Released under the BSD 2-Clause License.", "BSD-2-Clause"),
+    ("Released under the BSD 3-Clause License.", "BSD-3-Clause"),
+    (LESSER_HEADER, "LGPL-2.1"),
+    (LESSER_HEADER.replace("Lesser ", "").replace("2.1", "2"), "GPL-2.0"),
+    ("Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+    ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+    ("Without a license MIT students may not drive. The license fee: none.", None),
+])
+def test_customary_notices_get_their_license(text, license):
+    found = find_notices(f"Some words before.\n{text}\nAnd some after.".lower())
+    assert [n["license"] for n in found] == ([license] if license else [])
+
+
+def test_whole_license_texts_get_their_own_name():
+    for name, text in [(n, t) for n, t in NOTICES if len(t) > 600]:
+        # Line ends and the comment signs of a source file do not matter.
+        assert [n["license"] for n in find_notices(text.lower().replace("\n", "\n * "))] == [name]
+
+
+def test_templates_are_ranked_by_bytes_saved():
+    text = "this work is licensed under the gnu lesser general public license, version 3."
+    first, = find_notices(text)
+    # The template without the word "lesser" agrees as well, but saves less.
+    other, = find_notices(text, tuple(n for n in NOTICES if n[0] == "GPL-3.0"))
+    assert first["license"] == "LGPL-3.0" and first["saved_bytes"] > other["saved_bytes"] and other["added"] == ["lesser"]
+
+
 def test_passages_with_changed_words_are_found(spark):
     draw = np.random.default_rng(3)
     texts = []
