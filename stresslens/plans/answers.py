@@ -18,7 +18,7 @@ from stresslens.functions.codes import strip_ws
 from stresslens.operators.derive import consumption_units, first_match, risk_band, safe_ratio
 from stresslens.plans import analytic, reporting
 from stresslens.plans.modelling import stored_risk_model
-from stresslens.plans.outputs import dataset_path, write_and_reload
+from stresslens.plans.outputs import dataset_path, source_mark, write_and_reload, write_once
 from stresslens.plans.profiling import SALARY_GROUP_MEDIANS_SQL, salary_group_medians
 from stresslens.plans.sqltext import strip
 from stresslens.sources.tables import read_table
@@ -221,9 +221,15 @@ def with_peer_salary(answers: DataFrame, medians: DataFrame) -> DataFrame:
     return j.withColumn("estimate", F.bround(base * uplift, 0)).withColumn("source", source).drop("_full", "_occ")
 
 
+def stored_peer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peer medians as a table, computed once for the present raw files; answers look them up twice."""
+    path = dataset_path(spark, data_dir, "peer_medians", source_mark(spark, data_dir, analytic.SURVEY_TABLES))
+    return write_once(spark, path, lambda: salary_group_medians(spark, data_dir))
+
+
 def salary_from_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual net salary estimate of each answer from its peers' median."""
-    medians = salary_group_medians(spark, data_dir)
+    medians = stored_peer_medians(spark, data_dir)
     out = with_peer_salary(distinct_answers(spark, data_dir), medians)
     return out.select("response_id", "estimate", "source")
 
@@ -338,7 +344,7 @@ def household_type_labels(spark: SparkSession, data_dir: str) -> dict[str, str]:
 def answers_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid answers as model inputs with peer salary, minute and identity."""
     valid = with_violations(distinct_answers(spark, data_dir)).where("valid")
-    medians = salary_group_medians(spark, data_dir)
+    medians = stored_peer_medians(spark, data_dir)
     return features_of_answers(valid, medians, household_type_labels(spark, data_dir))
 
 
