@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stresslens.functions.codes import parent_id
 from stresslens.plans.outputs import dataset_path
-from stresslens.sources.tables import KEYS, SCHEMAS, read_table
+from stresslens.sources.tables import KEYS, SCHEMAS, read_table, shuffled
 
 SURVEY_FILES = ("household_register", "household_detail", "person_register", "adult_detail")
 
@@ -47,7 +47,7 @@ def checked_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         parent, link = PARENTS[name]
         parents = _parent_keys(spark, data_dir, parent)
         distinct = distinct.withColumn("_link", link(key))
-        distinct = distinct.join(parents.withColumn("_has_parent", F.lit(True)), distinct["_link"] == parents["_parent"],
+        distinct = distinct.join(shuffled(parents.withColumn("_has_parent", F.lit(True))), distinct["_link"] == parents["_parent"],
                                  "left").drop("_parent", "_link")
         reason = reason.when(F.col("_has_parent").isNull(), F.lit("orphan"))
     return distinct.withColumn("reason", reason).select(*cols, "_copies", "reason")

@@ -20,7 +20,7 @@ from stresslens.plans.cohort import employees
 from stresslens.plans.features import AGE_EDGES, AGE_LABELS
 from stresslens.plans.model_search import FOLDS, Trial, fold_study
 from stresslens.plans.modelling import FINAL_PARAMS, THRESHOLD
-from stresslens.sources.tables import read_table
+from stresslens.sources.tables import read_table, shuffled
 
 #: Attributes that are survey codes, and their columns; the age band and the whole workforce come on top.
 CODED_ATTRIBUTES = {"sex": "PB150", "citizenship": "RB290", "urbanisation": "DB100", "schedule": "PL145"}
@@ -30,7 +30,7 @@ def employee_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """``person_id`` and one column per attribute; blank and missing codes are null."""
     people = employees(spark, data_dir, adult_columns=["PB150", "PL145"], person_columns=["RB290", "RB081"])
     places = read_table(spark, data_dir, "household_register", ["DB030", "DB100"])
-    return people.join(places, people["household_id"] == places["DB030"]).select(
+    return people.join(shuffled(places), people["household_id"] == places["DB030"]).select(
         "person_id", *[clean_code(raw).alias(name) for name, raw in CODED_ATTRIBUTES.items()],
         bin_label(whole_number("RB081"), AGE_EDGES, AGE_LABELS).alias("age"))
 
