@@ -10,6 +10,7 @@ from stresslens.sources.tables import SCHEMAS
 TABLE_KEYS = re.compile(r"BroadcastHashJoin \[[^\]]*\b(household_id|person_id|[DHRP]B030)#")
 JOBS = [
     answers.answers_to_features,
+    reporting.band_composition,
 ]
 
 
