@@ -11,6 +11,7 @@ TABLE_KEYS = re.compile(r"BroadcastHashJoin \[[^\]]*\b(household_id|person_id|[D
 JOBS = [
     answers.answers_to_features,
     reporting.band_composition,
+    reporting.band_means,
 ]
 
 
