@@ -12,6 +12,7 @@ JOBS = [
     answers.answers_to_features,
     reporting.band_composition,
     reporting.band_means,
+    screening.feature_screen,
 ]
 
 
