@@ -13,6 +13,7 @@ JOBS = [
     reporting.band_composition,
     reporting.band_means,
     screening.feature_screen,
+    sampling.standardise,
 ]
 
 
