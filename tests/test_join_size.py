@@ -14,6 +14,7 @@ JOBS = [
     reporting.band_means,
     screening.feature_screen,
     sampling.standardise,
+    profiling.top_risk_segments,
 ]
 
 
