@@ -15,6 +15,7 @@ JOBS = [
     screening.feature_screen,
     sampling.standardise,
     profiling.top_risk_segments,
+    reporting.priority_list,
 ]
 
 
