@@ -16,6 +16,7 @@ JOBS = [
     sampling.standardise,
     profiling.top_risk_segments,
     reporting.priority_list,
+    profiling.quantiles_by_class,
 ]
 
 
