@@ -17,6 +17,7 @@ JOBS = [
     profiling.top_risk_segments,
     reporting.priority_list,
     profiling.quantiles_by_class,
+    profiling.histogram,
 ]
 
 
