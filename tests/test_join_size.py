@@ -18,6 +18,7 @@ JOBS = [
     reporting.priority_list,
     profiling.quantiles_by_class,
     profiling.histogram,
+    sampling.impute_median,
 ]
 
 
