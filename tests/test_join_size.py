@@ -19,6 +19,7 @@ JOBS = [
     profiling.quantiles_by_class,
     profiling.histogram,
     sampling.impute_median,
+    sampling.impute_mode,
 ]
 
 
