@@ -20,6 +20,7 @@ JOBS = [
     profiling.histogram,
     sampling.impute_median,
     sampling.impute_mode,
+    screening.mann_whitney_screen,
 ]
 
 
