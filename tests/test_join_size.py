@@ -21,6 +21,7 @@ JOBS = [
     sampling.impute_median,
     sampling.impute_mode,
     screening.mann_whitney_screen,
+    screening.chi_square_screen,
 ]
 
 
