@@ -22,6 +22,7 @@ JOBS = [
     sampling.impute_mode,
     screening.mann_whitney_screen,
     screening.chi_square_screen,
+    cohort.class_balance,
 ]
 
 
