@@ -23,6 +23,7 @@ JOBS = [
     screening.mann_whitney_screen,
     screening.chi_square_screen,
     cohort.class_balance,
+    sampling.class_weights,
 ]
 
 
