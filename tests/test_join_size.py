@@ -24,6 +24,7 @@ JOBS = [
     screening.chi_square_screen,
     cohort.class_balance,
     sampling.class_weights,
+    screening.collinear_pairs,
 ]
 
 
