@@ -25,6 +25,7 @@ JOBS = [
     cohort.class_balance,
     sampling.class_weights,
     screening.collinear_pairs,
+    profiling.contingency_table,
 ]
 
 
