@@ -26,6 +26,7 @@ JOBS = [
     sampling.class_weights,
     screening.collinear_pairs,
     profiling.contingency_table,
+    cohort.regional_stress_estimates,
 ]
 
 
