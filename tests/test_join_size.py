@@ -27,6 +27,7 @@ JOBS = [
     screening.collinear_pairs,
     profiling.contingency_table,
     cohort.regional_stress_estimates,
+    reporting.risk_kpis,
 ]
 
 
