@@ -28,6 +28,7 @@ JOBS = [
     profiling.contingency_table,
     cohort.regional_stress_estimates,
     reporting.risk_kpis,
+    profiling.salary_group_medians,
 ]
 
 
