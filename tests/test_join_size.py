@@ -29,6 +29,7 @@ JOBS = [
     cohort.regional_stress_estimates,
     reporting.risk_kpis,
     profiling.salary_group_medians,
+    answers.salary_from_peers,
 ]
 
 
