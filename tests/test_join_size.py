@@ -30,6 +30,7 @@ JOBS = [
     reporting.risk_kpis,
     profiling.salary_group_medians,
     answers.salary_from_peers,
+    features.log_money,
 ]
 
 
