@@ -31,6 +31,7 @@ JOBS = [
     profiling.salary_group_medians,
     answers.salary_from_peers,
     features.log_money,
+    features.skew_report,
 ]
 
 
