@@ -32,6 +32,7 @@ JOBS = [
     answers.salary_from_peers,
     features.log_money,
     features.skew_report,
+    sampling.ordinal_encode,
 ]
 
 
