@@ -33,6 +33,7 @@ JOBS = [
     features.log_money,
     features.skew_report,
     sampling.ordinal_encode,
+    profiling.component_prevalence,
 ]
 
 
