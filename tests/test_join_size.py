@@ -34,6 +34,7 @@ JOBS = [
     features.skew_report,
     sampling.ordinal_encode,
     profiling.component_prevalence,
+    features.precarious_work,
 ]
 
 
