@@ -35,6 +35,7 @@ JOBS = [
     sampling.ordinal_encode,
     profiling.component_prevalence,
     features.precarious_work,
+    profiling.means_by_class,
 ]
 
 
