@@ -36,6 +36,7 @@ JOBS = [
     profiling.component_prevalence,
     features.precarious_work,
     profiling.means_by_class,
+    cohort.employee_cohort,
 ]
 
 
