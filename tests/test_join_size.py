@@ -37,6 +37,7 @@ JOBS = [
     features.precarious_work,
     profiling.means_by_class,
     cohort.employee_cohort,
+    profiling.approx_group_medians,
 ]
 
 
