@@ -38,6 +38,7 @@ JOBS = [
     profiling.means_by_class,
     cohort.employee_cohort,
     profiling.approx_group_medians,
+    profiling.segment_stats,
 ]
 
 
