@@ -39,6 +39,7 @@ JOBS = [
     cohort.employee_cohort,
     profiling.approx_group_medians,
     profiling.segment_stats,
+    profiling.box_stats,
 ]
 
 
