@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from stresslens.plans import analytic, answers, cohort, features, outputs, profiling, reporting, sampling, screening, selection
+from stresslens.plans import analytic, answers, cohort, features, outputs, profiling, reporting, sampling, screening
 from stresslens.sources.tables import SCHEMAS
 
 TABLE_KEYS = re.compile(r"BroadcastHashJoin \[[^\]]*\b(household_id|person_id|[DHRP]B030)#")
@@ -14,6 +14,7 @@ JOBS = [
     reporting.band_means,
     screening.feature_screen,
     sampling.standardise,
+    sampling.stratified_folds,
     profiling.top_risk_segments,
     reporting.priority_list,
     profiling.quantiles_by_class,
