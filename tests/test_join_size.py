@@ -35,6 +35,7 @@ JOBS = [
     features.skew_report,
     sampling.ordinal_encode,
     profiling.component_prevalence,
+    sampling.split_balance,
     features.precarious_work,
     profiling.means_by_class,
     cohort.employee_cohort,
