@@ -36,6 +36,7 @@ JOBS = [
     sampling.ordinal_encode,
     profiling.component_prevalence,
     sampling.split_balance,
+    sampling.split_train_test,
     features.precarious_work,
     profiling.means_by_class,
     cohort.employee_cohort,
