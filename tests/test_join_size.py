@@ -26,6 +26,7 @@ JOBS = [
     cohort.class_balance,
     sampling.class_weights,
     screening.collinear_pairs,
+    screening.spearman_label_all,
     profiling.contingency_table,
     cohort.regional_stress_estimates,
     reporting.risk_kpis,
