@@ -3,12 +3,13 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stresslens.llm.byte_pairs import SPLIT_PATTERN, _encoding, decode_documents, encode_documents, multilingual_ranks, text_pieces
 from stresslens.llm.licenses import NOTICES, find_notices, identify, scan_licenses
 from stresslens.llm.mixing import fill_targets, shard_slots
-from stresslens.llm.passages import repeated_passages
+from stresslens.llm.passages import align, chain_pairs, chains, most_matches, repeated_passages
 from stresslens.llm.personal_data import base_spans, find_spans, fit_span_field
 from stresslens.llm.quality import fit_grade_model
 from stresslens.llm.shingle_join import jaccard_components
@@ -194,3 +195,34 @@ def test_passage_of_common_parts_is_found(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = repeated_passages(docs, "doc_id", "text").collect()
     assert [(r["doc_id"], r["other_id"], r["first_word"], r["n_words"]) for r in found] == [(7, 5, 0, 60)]
+
+
+def test_words_are_shuffled_and_aligned_once(spark):
+    shared = " ".join(f"s{i}" for i in range(70))
+    docs = spark.createDataFrame([(i, f"{shared} own{i}") for i in range(3)], "doc_id long, text string")
+    found = repeated_passages(docs, "doc_id", "text")
+    assert {r["doc_id"] for r in found.collect()} == {1, 2}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_close_matches_chain_as_one_by_one():
+    draw = np.random.default_rng(5)
+    for _ in range(50):
+        # Far from multiples of twelve in a row, so that no match is thinned out.
+        left = np.cumsum(draw.integers(2, 30, 6))
+        right = np.cumsum(draw.integers(2, 30, 6)) if draw.random() < 0.7 else draw.permutation(left)
+        lists = [pa.array([x.tolist()], pa.list_(t)) for x, t in ((np.full(6, 9), pa.int64()), (np.full(6, 4), pa.int64()), (left, pa.int32()), (right, pa.int32()))]
+        rows = chain_pairs(pa.Table.from_arrays(lists, names=["id", "other", "at", "other_at"])).to_pylist()
+        expected = [[p for step in c for p in step] for c in chains(left.tolist(), right.tolist()) if len(c) >= 2]
+        assert sorted(r["chain"] for r in rows) == sorted(expected)
+
+
+def test_bound_of_matches_holds():
+    draw = np.random.default_rng(6)
+    for _ in range(200):
+        a = draw.integers(0, 1000, 150).astype(np.uint32)
+        b = np.where(draw.random(150) < draw.random() * 0.4, 5000, a).astype(np.uint32)
+        start, length, _, _, share = align(a, b, [(70, 70), (75, 75)])
+        assert most_matches(a, b, [(70, 70), (75, 75)]) >= round(share * (length - start))
