@@ -5,9 +5,10 @@ import random
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_matches
-from stresslens.functions.distributions import chi2_sf_sql, erfc_sql, normal_two_sided_p_sql
+from stresslens.functions.distributions import chi2_sf, chi2_sf_sql, erfc_sql, normal_two_sided_p, normal_two_sided_p_sql
 from stresslens.operators.ranks import midranks, prefix_maxima, prefix_sums, value_counts
 from stresslens.plans import screening
 
@@ -38,6 +39,21 @@ def test_erfc_expression_matches_math(x):
     assert math.isclose(got, math.erfc(x), rel_tol=1e-8)
 
 
+def test_tail_probabilities_do_not_copy_their_argument(spark):
+    # Copied hundreds of times, an argument with sums in it becomes more code than Java allows.
+    sums = spark.range(50).selectExpr("id % 2 AS g", "id / 10 AS v").groupBy("g").agg({"v": "sum"}).toDF("g", "s")
+    ranks = spark.createDataFrame([("x", 6, 8, 51.0, 40.0, 12.0)], "variable string, n0 long, n1 long, r0 double, r1 double, ties double")
+    for df in (screening.mann_whitney_from_sums(ranks), sums.select(chi2_sf("s", "g"))):
+        assert len(df._jdf.queryExecution().optimizedPlan().expressions().mkString()) < 10_000
+
+
+def test_normal_p_matches_math(spark):
+    z = [0.0, 1e-9, 0.3, 1.96, 4.2, 4.3, 9.0, 30.0, -0.3, None]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(z)], "i int, z double").select("i", normal_two_sided_p(F.col("z")).alias("p")).collect()
+    for i, p in rows:
+        assert p is None if z[i] is None else math.isclose(p, min(1.0, math.erfc(z[i] / math.sqrt(2))), rel_tol=1e-9)
+
+
 def test_chi_square_tail_hand_values():
     # [[10, 20], [20, 10]] with Yates' correction gives 5.4 on one degree of freedom.
     p = _one(f"SELECT {chi2_sf_sql('s', 'd')} FROM (SELECT 5.4::DOUBLE s, 1 d)")
