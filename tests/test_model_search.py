@@ -23,6 +23,11 @@ def folds(spark, data_dir):
     return model_search.fold_study(spark, data_dir, k=2)
 
 
+def test_training_rows_keep_a_cluster_busy():
+    assert models.training_partitions(0) == models.training_partitions(20_000) == 1
+    assert models.training_partitions(1_300_000) >= 48
+
+
 def test_first_trees_score_like_a_shorter_fit(spark):
     rows = spark.range(200).selectExpr("cast(id % 3 = 0 OR id % 7 = 1 AS int) AS label", "1.0D AS weight", "array(id % 3, id % 7, id % 11) AS x")
     from pyspark.ml.functions import array_to_vector
