@@ -64,3 +64,10 @@ def test_no_survey_table_is_broadcast(spark, empty_survey, monkeypatch, job):
     plan = job(spark, empty_survey)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan
     assert not TABLE_KEYS.search(plan)
+
+
+def test_people_are_counted_once_after_the_filters(spark, empty_survey):
+    people = cohort.employees(spark, empty_survey, person_columns=["RB081"])
+    plan = people._jdf.queryExecution().executedPlan().toString()
+    # Sorting the whole register for its copies costs more than the join itself.
+    assert "key=[household_id#" in plan and "key=[RB030#" not in plan
